@@ -70,6 +70,20 @@ def lookup_with_precedence(
     return out
 
 
+def left_lookup(
+    base: DataFrame, features: DataFrame, keys: Sequence[str], base_wins: bool = True
+) -> DataFrame:
+    """Left-join a keyed feature frame; every base row appears once.
+
+    With ``base_wins`` a column present on both sides keeps the base value;
+    otherwise such a clash is an error. The feature frame must be unique per key.
+    """
+    shared = [c for c in features.columns if c not in keys and c in base.columns]
+    if shared and not base_wins:
+        raise ValueError(f"lookup repeats base columns {shared}")
+    return base.join(features.drop(*shared), list(keys), "left")
+
+
 @dataclass(frozen=True)
 class TrainingSetSpec:
     """Recipe of a training set: lookups, label and excluded columns.

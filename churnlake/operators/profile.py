@@ -118,52 +118,56 @@ def exact_quantiles(
 ) -> list[float | None]:
     """Exact lower quantiles: for each q, the smallest v with #(x <= v) >= q * n.
 
-    A distributed selection in three small jobs. Distinct values are counted
-    (combining on the map side), approximate quantile boundaries split them
-    into ordered buckets, exact per-bucket counts locate the bucket holding
-    each target rank, and only that bucket's distinct values are ordered to
-    find the value. Memory per task is bounded by one bucket, never by the
-    column. NULL and NaN are ignored; an empty column gives NULLs.
+    A distributed selection in three small jobs over the column's distinct
+    values (counted with a map-side combine). Approximate quantile boundaries
+    split the distinct values into ordered buckets; exact per-bucket counts
+    locate the bucket holding each target rank; a running count inside only
+    those buckets finds the values. Memory per task is bounded by one bucket,
+    never by the column. NULL and NaN are ignored; no values gives NULLs.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v")
     )
-    freq = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    stats = freq.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).collect()[0]
-    total = stats["total"] or 0
-    if total == 0:
-        return [None for _ in quantiles]
-    probs = [j / buckets for j in range(1, buckets)]
-    bounds = freq.agg(F.percentile_approx("v", probs, 10 * buckets).alias("b")).collect()[0]["b"]
-    splits = sorted(set(bounds))
-    splits = [-math.inf] + [s for s in splits if math.isfinite(s)] + [math.inf]
-    if len(splits) < 3:
-        splits = [-math.inf, math.inf]
-    bucketed = Bucketizer(
-        splits=splits, inputCol="v", outputCol="bucket", handleInvalid="keep"
-    ).transform(freq)
-    per_bucket = sorted(
-        (int(r["bucket"]), int(r["n"]))
-        for r in bucketed.groupBy("bucket").agg(F.sum("n").alias("n")).collect()
-    )
-    results: list[float | None] = []
-    for q in quantiles:
-        rank = min(max(1, math.ceil(q * total)), total)
-        before = 0
-        chosen = per_bucket[-1][0]
-        for b, n in per_bucket:
-            if before + n >= rank:
-                chosen = b
-                break
-            before += n
-        local = rank - before
-        w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        row = (
-            bucketed.where(F.col("bucket") == float(chosen))
-            .withColumn("cum", F.sum("n").over(w))
-            .where(F.col("cum") >= local)
-            .agg(F.min("v").alias("v"))
-            .collect()[0]
+    freq = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        probs = [j / buckets for j in range(1, buckets)]
+        bounds = freq.agg(F.percentile_approx("v", probs, 10 * buckets).alias("b")).collect()[0]["b"]
+        inner = sorted({b for b in (bounds or []) if b is not None and math.isfinite(b)})
+        splits = [-math.inf, *inner, math.inf]
+        bucketed = Bucketizer(
+            splits=splits, inputCol="v", outputCol="bucket", handleInvalid="keep"
+        ).transform(freq)
+        per_bucket = sorted(
+            (int(r["bucket"]), int(r["n"]))
+            for r in bucketed.groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+        )
+        total = sum(n for _, n in per_bucket)
+        if total == 0:
+            return [None for _ in quantiles]
+        targets = []
+        for q in quantiles:
+            rank = min(max(1, math.ceil(q * total)), total)
+            before = 0
+            for b, n in per_bucket:
+                if before + n >= rank:
+                    targets.append((b, rank - before))
+                    break
+                before += n
+        chosen = sorted({b for b, _ in targets})
+        w = Window.partitionBy("bucket").orderBy("v").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        running = bucketed.where(F.col("bucket").isin([float(b) for b in chosen])).withColumn(
+            "cum", F.sum("n").over(w)
         )
-        results.append(row["v"])
-    return results
+        picks = running.agg(
+            *[
+                F.min(F.when((F.col("bucket") == float(b)) & (F.col("cum") >= local), F.col("v"))).alias(
+                    f"q{i}"
+                )
+                for i, (b, local) in enumerate(targets)
+            ]
+        ).collect()[0]
+        return [picks[f"q{i}"] for i in range(len(targets))]
+    finally:
+        freq.unpersist()
