@@ -249,3 +249,118 @@ def profile_base_tables(
         for t in (DEMOGRAPHIC, OTHER_FEATURES)
     ]
     return parts[0].unionByName(parts[1])
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# The same results stated in SQL over the raw tables, used by the tests.
+
+_RAW_COLUMNS = [
+    "customerID", "gender", "SeniorCitizen", "Partner", "Dependents", *churn.SERVICE_COLUMNS, "Churn",
+]
+
+CLEANED_CUSTOMERS_SQL = f"""
+WITH per_row AS (
+  SELECT {', '.join(_RAW_COLUMNS)}, count(*) AS copies
+  FROM customer_extract GROUP BY ALL
+), per_key AS (
+  SELECT customerID, count(*) AS distinct_rows FROM per_row GROUP BY customerID
+), valid AS (
+  SELECT r.* FROM per_row r JOIN per_key k ON r.customerID = k.customerID
+  WHERE k.distinct_rows = 1
+)
+SELECT customerID, gender,
+  SeniorCitizen = 1 AS SeniorCitizen,
+  Partner = 'Yes' AS Partner,
+  Dependents = 'Yes' AS Dependents,
+  tenure,
+  PhoneService = 'Yes' AS PhoneService,
+  MultipleLines, InternetService, OnlineSecurity, OnlineBackup, DeviceProtection,
+  TechSupport, StreamingTV, StreamingMovies,
+  CASE Contract WHEN 'Month-to-month' THEN 1 WHEN 'One year' THEN 12
+                WHEN 'Two year' THEN 24 END AS Contract,
+  PaperlessBilling = 'Yes' AS PaperlessBilling,
+  PaymentMethod,
+  CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END AS MonthlyCharges,
+  CASE WHEN regexp_full_match(trim(TotalCharges), '[+-]?[0-9]+([.][0-9]+)?')
+       THEN CAST(trim(TotalCharges) AS DOUBLE) END AS TotalCharges,
+  CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END AS Churn
+FROM valid
+"""
+
+EXTRACT_QUARANTINE_SQL = f"""
+WITH per_row AS (
+  SELECT {', '.join(_RAW_COLUMNS)}, count(*) AS copies
+  FROM customer_extract GROUP BY ALL
+)
+SELECT customerID, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
+  CASE WHEN customerID IS NULL THEN 'null_key' ELSE 'conflicting_rows' END AS reason
+FROM per_row GROUP BY customerID
+HAVING customerID IS NULL OR count(*) > 1
+"""
+
+_RAW_TYPES = {c: "string" for c in _RAW_COLUMNS}
+_RAW_TYPES.update({"SeniorCitizen": "int", "tenure": "int", "MonthlyCharges": "double"})
+
+EXTRACT_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*)::BIGINT AS rows,
+  count_if({c} IS NULL)::BIGINT AS nulls,
+  {f"count_if(regexp_full_match({c}, '[ \\t\\xa0]*'))::BIGINT" if t == "string" else "0::BIGINT"} AS blanks,
+  {f"count_if(isnan({c}))::BIGINT" if t == "double" else "0::BIGINT"} AS nans
+FROM customer_extract"""
+    for c, t in _RAW_TYPES.items()
+)
+
+CATEGORICAL_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*)::BIGINT AS rows "
+    f"FROM customer_extract GROUP BY {c}"
+    for c in churn.RAW_CATEGORICAL_TEXT
+)
+
+SERVICE_FEATURES_SQL = f"""
+WITH clean AS ({CLEANED_CUSTOMERS_SQL})
+SELECT customerID, tenure, PhoneService, MultipleLines, InternetService, OnlineSecurity,
+  OnlineBackup, DeviceProtection, TechSupport, StreamingTV, StreamingMovies, Contract,
+  PaperlessBilling, PaymentMethod, MonthlyCharges,
+  coalesce(TotalCharges, 0::DOUBLE) AS TotalCharges,
+  ({' + '.join(f"CAST(coalesce({c} = 'Yes', false) AS INTEGER)" for c in churn.OPTIONAL_SERVICES)})
+    AS NumOptionalServices,
+  CASE WHEN tenure > 0 THEN MonthlyCharges - coalesce(TotalCharges, 0::DOUBLE) / tenure
+       ELSE 0::DOUBLE END AS AvgPriceIncrease
+FROM clean
+"""
+
+ENRICHED_CUSTOMERS_SQL = f"""
+WITH clean AS ({CLEANED_CUSTOMERS_SQL}), feats AS ({SERVICE_FEATURES_SQL})
+SELECT c.customerID, c.gender, c.SeniorCitizen, c.Partner, c.Dependents, c.Churn,
+  f.* EXCLUDE (customerID)
+FROM clean c JOIN feats f ON c.customerID = f.customerID
+"""
+
+_PROFILE_PARTS = []
+for _table, _cols in (
+    ("demographic", ["customerID", "gender", "Churn"]),
+    ("other_features", ["customerID", "tenure", "MultipleLines", "InternetService",
+                        "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport",
+                        "StreamingTV", "StreamingMovies", "Contract", "PaymentMethod",
+                        "MonthlyCharges", "TotalCharges"]),
+):
+    for _c in _cols:
+        if _c in ("Churn", "tenure", "Contract", "MonthlyCharges", "TotalCharges"):
+            _PROFILE_PARTS.append(f"""SELECT '{_table}' AS table_name, '{_c}' AS column_name,
+  count({_c})::BIGINT AS count, avg({_c}) AS mean, stddev_samp({_c}) AS stddev,
+  min({_c})::DOUBLE AS num_min, max({_c})::DOUBLE AS num_max,
+  NULL::VARCHAR AS text_min, NULL::VARCHAR AS text_max,
+  quantile_disc({_c}, 0.25)::DOUBLE AS p25, quantile_disc({_c}, 0.5)::DOUBLE AS p50,
+  quantile_disc({_c}, 0.75)::DOUBLE AS p75
+FROM clean""")
+        else:
+            _PROFILE_PARTS.append(f"""SELECT '{_table}' AS table_name, '{_c}' AS column_name,
+  count({_c})::BIGINT AS count, NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev,
+  NULL::DOUBLE AS num_min, NULL::DOUBLE AS num_max,
+  min({_c}) AS text_min, max({_c}) AS text_max,
+  NULL::DOUBLE AS p25, NULL::DOUBLE AS p50, NULL::DOUBLE AS p75
+FROM clean""")
+
+PROFILE_BASE_TABLES_SQL = (
+    f"WITH clean AS ({CLEANED_CUSTOMERS_SQL})\n" + "\nUNION ALL\n".join(_PROFILE_PARTS)
+)
