@@ -129,3 +129,92 @@ def approx_distinct_customers_changes(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct(churn.KEY, relative_error).alias("approx_customers"),
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_FEED_COLUMNS = ["change_id", "customerID", "changed_at", "received_at", *churn.SERVICE_COLUMNS]
+
+LATEST_SERVICE_STATE_SQL = f"""
+SELECT {', '.join(_FEED_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY customerID
+                               ORDER BY changed_at DESC, change_id DESC) AS rn
+  FROM (SELECT DISTINCT * FROM service_changes) WHERE customerID IS NOT NULL
+) WHERE rn = 1
+"""
+
+
+def _featurized_sql(source: str, leading: str) -> str:
+    return f"""
+SELECT {leading},
+  tenure, PhoneService = 'Yes' AS PhoneService, MultipleLines, InternetService,
+  OnlineSecurity, OnlineBackup, DeviceProtection, TechSupport, StreamingTV, StreamingMovies,
+  CASE Contract WHEN 'Month-to-month' THEN 1 WHEN 'One year' THEN 12
+                WHEN 'Two year' THEN 24 END AS Contract,
+  PaperlessBilling = 'Yes' AS PaperlessBilling, PaymentMethod,
+  CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END AS MonthlyCharges,
+  coalesce(CASE WHEN regexp_full_match(trim(TotalCharges), '[+-]?[0-9]+([.][0-9]+)?')
+       THEN CAST(trim(TotalCharges) AS DOUBLE) END, 0::DOUBLE) AS TotalCharges,
+  ({' + '.join(f"CAST(coalesce({c} = 'Yes', false) AS INTEGER)" for c in churn.OPTIONAL_SERVICES)})
+    AS NumOptionalServices,
+  CASE WHEN tenure > 0 THEN
+    (CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END)
+    - coalesce(CASE WHEN regexp_full_match(trim(TotalCharges), '[+-]?[0-9]+([.][0-9]+)?')
+       THEN CAST(trim(TotalCharges) AS DOUBLE) END, 0::DOUBLE) / tenure
+  ELSE 0::DOUBLE END AS AvgPriceIncrease
+FROM {source}
+"""
+
+
+SERVICE_FEATURES_OF_CHANGES_SQL = _featurized_sql(
+    "(SELECT DISTINCT * EXCLUDE (received_at) FROM service_changes)",
+    "change_id, customerID, changed_at",
+)
+
+LATEST_FEATURES_SQL = _featurized_sql(f"({LATEST_SERVICE_STATE_SQL})", "customerID")
+
+
+def _current_features_sql(export_features_sql: str) -> str:
+    return f"""
+WITH base AS ({export_features_sql}), batch AS ({LATEST_FEATURES_SQL})
+SELECT * FROM base WHERE customerID NOT IN (SELECT customerID FROM batch)
+UNION ALL
+SELECT * FROM batch
+"""
+
+
+def current_features_sql() -> str:
+    from churnlake.plans.base_tables import SERVICE_FEATURES_SQL
+
+    return _current_features_sql(SERVICE_FEATURES_SQL)
+
+
+CURRENT_SERVICE_FEATURES_SQL = current_features_sql()
+
+
+def _exact_stats_sql(name: str, expr: str) -> str:
+    return f"""SELECT '{name}' AS column_name, count(v)::BIGINT AS count, avg(v) AS mean,
+  stddev_samp(v) AS stddev, min(v) AS min,
+  quantile_disc(v, 0.25) AS p25, quantile_disc(v, 0.5) AS p50,
+  quantile_disc(v, 0.75) AS p75, max(v) AS max
+FROM (SELECT CAST({expr} AS DOUBLE) AS v FROM service_changes)"""
+
+
+SUMMARY_STATS_EXACT_SQL = "\nUNION ALL\n".join(
+    [
+        _exact_stats_sql("tenure", "tenure"),
+        _exact_stats_sql("MonthlyCharges", "CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END"),
+        _exact_stats_sql(
+            "TotalCharges",
+            "CASE WHEN regexp_full_match(trim(TotalCharges), '[+-]?[0-9]+([.][0-9]+)?') "
+            "THEN CAST(trim(TotalCharges) AS DOUBLE) END",
+        ),
+    ]
+)
+
+# Exact distinct counts; the job's estimate must lie within 5% of these.
+DISTINCT_CUSTOMERS_BY_MONTH_SQL = """
+SELECT date_trunc('month', changed_at) AS month_start, count(*)::BIGINT AS records,
+  count(DISTINCT customerID)::BIGINT AS approx_customers
+FROM service_changes GROUP BY 1
+"""

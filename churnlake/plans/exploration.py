@@ -103,3 +103,62 @@ def input_example(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
     """The ``n`` feature rows with the smallest keys, without the label."""
     e = enriched_customers(spark, data_dir).drop(churn.LABEL)
     return head_by_key(e, churn.KEY, n)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+from churnlake.functions.hashing import portable_hash_sql  # noqa: E402
+from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL  # noqa: E402
+
+CHURN_RATE_BY_CATEGORY_SQL = f"WITH e AS ({ENRICHED_CUSTOMERS_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*)::BIGINT AS customers,
+  count_if(Churn = 1)::BIGINT AS churners, count_if(Churn = 1) / count(*) AS churn_rate
+FROM e GROUP BY {c}"""
+    for c in CHURN_RATE_COLUMNS
+)
+
+CHURN_RATE_BY_TENURE_BAND_SQL = f"""
+WITH e AS ({ENRICHED_CUSTOMERS_SQL})
+SELECT CAST(floor(tenure / 12) * 12 AS INTEGER) AS band_start, count(*)::BIGINT AS customers,
+  count_if(Churn = 1)::BIGINT AS churners, count_if(Churn = 1) / count(*) AS churn_rate,
+  avg(MonthlyCharges) AS mean_monthly_charges
+FROM e GROUP BY 1
+"""
+
+SAMPLE_CUSTOMERS_SQL = f"""
+WITH e AS ({ENRICHED_CUSTOMERS_SQL})
+SELECT * FROM e WHERE {portable_hash_sql(churn.SAMPLE_SEED, 'customerID')} < 0.05
+"""
+
+
+def stratified_split_sql(source_sql: str, fraction: str, seed: int, first: str, second: str, col: str) -> str:
+    """Exact stratified split in SQL: largest-remainder quotas, hash order within a class."""
+    return f"""
+WITH src AS ({source_sql}),
+h AS (SELECT customerID, Churn, {portable_hash_sql(seed, 'customerID')} AS h FROM src),
+cls AS (SELECT Churn, count(*) AS n FROM h GROUP BY Churn),
+q AS (SELECT Churn, floor({fraction} * n) AS base, {fraction} * n - floor({fraction} * n) AS rem FROM cls),
+extra AS (SELECT floor({fraction} * (SELECT sum(n) FROM cls)) - (SELECT sum(base) FROM q) AS k),
+quota AS (
+  SELECT Churn, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, Churn)
+                                 <= (SELECT k FROM extra) THEN 1 ELSE 0 END AS quota
+  FROM q)
+SELECT customerID, Churn,
+  CASE WHEN row_number() OVER (PARTITION BY Churn ORDER BY h, customerID) <= quota
+       THEN '{first}' ELSE '{second}' END AS {col}
+FROM h JOIN quota USING (Churn)
+"""
+
+
+SPLIT_TRAIN_VALIDATION_SQL = stratified_split_sql(
+    ENRICHED_CUSTOMERS_SQL, "0.9", churn.SPLIT_SEED, "train", "valid", "split"
+)
+
+EXPLAIN_SPLIT_SAMPLE_SQL = stratified_split_sql(
+    SAMPLE_CUSTOMERS_SQL, "0.5", churn.EXPLAIN_SPLIT_SEED, "background", "explain", "part"
+)
+
+INPUT_EXAMPLE_SQL = f"""
+WITH e AS ({ENRICHED_CUSTOMERS_SQL})
+SELECT * EXCLUDE (Churn) FROM e ORDER BY customerID LIMIT 100
+"""

@@ -185,3 +185,132 @@ def validate_fixed_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     train_acc = accuracy_of_predictions(spark, data_dir).collect()[0]["accuracy"]
     batch_acc = batch_accuracy(score_golden_batch(spark, data_dir))
     return gate_frame(spark, {"training_accuracy": train_acc, "batch_accuracy": batch_acc})
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL  # noqa: E402
+from churnlake.plans.change_feed import CURRENT_SERVICE_FEATURES_SQL  # noqa: E402
+
+FIXED_PROBABILITY_SQL = (
+    "1e0 / (1e0 + exp(-(1.2e0 - 0.06e0 * tenure - 0.15e0 * Contract + 0.005e0 * MonthlyCharges"
+    " + CASE WHEN InternetService = 'Fiber optic' THEN 1e0 ELSE 0e0 END)))"
+)
+
+SCORED_TRAINING_SQL = f"""
+SELECT customerID, Churn, p AS probability, CAST(p > 0.5 AS INTEGER) AS prediction
+FROM (SELECT *, {FIXED_PROBABILITY_SQL} AS p FROM ({ENRICHED_CUSTOMERS_SQL}))
+"""
+
+SCORE_FIXED_MODEL_SQL = f"SELECT customerID, probability, prediction FROM ({SCORED_TRAINING_SQL})"
+
+ACCURACY_OF_PREDICTIONS_SQL = f"""
+SELECT count(*)::BIGINT AS rows, count_if(prediction = Churn)::BIGINT AS correct,
+  CASE WHEN count(*) > 0 THEN count_if(prediction = Churn) / count(*) END AS accuracy
+FROM ({SCORED_TRAINING_SQL})
+"""
+
+LOG_LOSS_OF_PREDICTIONS_SQL = f"""
+SELECT count(*)::BIGINT AS rows,
+  avg(-(Churn * ln(least(greatest(probability, 1e-15), 1 - 1e-15))
+      + (1 - Churn) * ln(1 - least(greatest(probability, 1e-15), 1 - 1e-15)))) AS log_loss
+FROM ({SCORED_TRAINING_SQL}) WHERE probability IS NOT NULL
+"""
+
+TRAINING_METRICS_REPORT_SQL = f"""
+WITH s AS ({SCORED_TRAINING_SQL}),
+c AS (
+  SELECT count(*) AS n, count_if(prediction = Churn) AS correct,
+    count_if(Churn = 0) AS a0, count_if(Churn = 1) AS a1,
+    count_if(prediction = 0) AS p0, count_if(prediction = 1) AS p1,
+    count_if(Churn = 0 AND prediction = 0) AS h0, count_if(Churn = 1 AND prediction = 1) AS h1
+  FROM s),
+k AS (
+  SELECT *,
+    CASE WHEN p0 > 0 THEN h0 / p0 ELSE 0 END AS prec0, CASE WHEN p1 > 0 THEN h1 / p1 ELSE 0 END AS prec1,
+    CASE WHEN a0 > 0 THEN h0 / a0 ELSE 0 END AS rec0, CASE WHEN a1 > 0 THEN h1 / a1 ELSE 0 END AS rec1
+  FROM c),
+f AS (
+  SELECT *,
+    CASE WHEN prec0 + rec0 > 0 THEN 2 * prec0 * rec0 / (prec0 + rec0) ELSE 0 END AS f10,
+    CASE WHEN prec1 + rec1 > 0 THEN 2 * prec1 * rec1 / (prec1 + rec1) ELSE 0 END AS f11
+  FROM k),
+by_p AS (
+  SELECT probability AS p, count_if(Churn = 1) AS pos, count_if(Churn = 0) AS neg
+  FROM s WHERE probability IS NOT NULL GROUP BY probability),
+cum AS (SELECT *, sum(neg) OVER (ORDER BY p ROWS UNBOUNDED PRECEDING) - neg AS below FROM by_p),
+auc AS (
+  SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+              THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS v FROM cum)
+SELECT 'accuracy' AS metric, CAST(correct / n AS DOUBLE) AS value FROM f
+UNION ALL SELECT 'precision', (a0 * prec0 + a1 * prec1) / (a0 + a1) FROM f
+UNION ALL SELECT 'recall', (a0 * rec0 + a1 * rec1) / (a0 + a1) FROM f
+UNION ALL SELECT 'f1', (a0 * f10 + a1 * f11) / (a0 + a1) FROM f
+UNION ALL SELECT 'log_loss', log_loss FROM ({LOG_LOSS_OF_PREDICTIONS_SQL})
+UNION ALL SELECT 'roc_auc', CAST(v AS DOUBLE) FROM auc
+"""
+
+SCORE_GOLDEN_BATCH_SQL = f"""
+WITH feats AS ({CURRENT_SERVICE_FEATURES_SQL}),
+joined AS (SELECT g.customerID, g.Churn, f.* EXCLUDE (customerID)
+           FROM golden_customers g LEFT JOIN feats f ON g.customerID = f.customerID)
+SELECT customerID, Churn, p AS probability, CAST(p > 0.5 AS INTEGER) AS prediction
+FROM (SELECT *, {FIXED_PROBABILITY_SQL} AS p FROM joined)
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+SELECT Churn AS label, prediction, count(*)::BIGINT AS rows
+FROM ({SCORE_GOLDEN_BATCH_SQL}) GROUP BY ALL
+"""
+
+CALIBRATION_BINS_SQL = f"""
+SELECT CAST(least(floor(10 * probability), 9) AS INTEGER) AS bin, count(*)::BIGINT AS rows,
+  avg(probability) AS mean_probability, avg(Churn) AS observed_rate
+FROM ({SCORE_GOLDEN_BATCH_SQL}) WHERE probability IS NOT NULL GROUP BY 1
+"""
+
+LIFT_BY_DECILE_SQL = f"""
+WITH s AS (SELECT * FROM ({SCORE_GOLDEN_BATCH_SQL}) WHERE probability IS NOT NULL),
+r AS (SELECT *, row_number() OVER (ORDER BY probability DESC, customerID) AS i,
+             count(*) OVER () AS n FROM s),
+base AS (SELECT avg(Churn) AS rate FROM s)
+SELECT CAST(floor(10 * (i - 1) / n) + 1 AS INTEGER) AS decile, count(*)::BIGINT AS rows,
+  count_if(Churn = 1)::BIGINT AS churners, count_if(Churn = 1) / count(*) AS churn_rate,
+  avg(probability) AS mean_probability,
+  CASE WHEN (SELECT rate FROM base) > 0 THEN (count_if(Churn = 1) / count(*)) / (SELECT rate FROM base) END AS lift
+FROM r GROUP BY 1
+"""
+
+LOOKUP_COVERAGE_SQL = f"""
+WITH feats AS (SELECT customerID FROM ({CURRENT_SERVICE_FEATURES_SQL})),
+src AS (
+  SELECT 'golden_customers' AS source, customerID FROM golden_customers
+  UNION ALL
+  SELECT 'score_requests', customerID FROM (SELECT DISTINCT ON (request_id) * FROM score_requests))
+SELECT source, count(*)::BIGINT AS rows,
+  count_if(customerID IN (SELECT customerID FROM feats))::BIGINT AS matched,
+  (count(*) - count_if(customerID IN (SELECT customerID FROM feats)))::BIGINT AS unmatched
+FROM src GROUP BY source
+"""
+
+TOP_RISK_CUSTOMERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY p DESC, customerID) AS INTEGER) AS rank,
+  customerID, p AS probability, tenure, Contract, MonthlyCharges, InternetService
+FROM (SELECT *, {FIXED_PROBABILITY_SQL} AS p FROM ({CURRENT_SERVICE_FEATURES_SQL}))
+WHERE p IS NOT NULL
+ORDER BY p DESC, customerID LIMIT 100
+"""
+
+VALIDATE_FIXED_CANDIDATE_SQL = f"""
+WITH t AS (SELECT accuracy AS v FROM ({ACCURACY_OF_PREDICTIONS_SQL})),
+b AS (SELECT CASE WHEN count(*) > 0 THEN count_if(prediction = Churn) / count(*) END AS v
+      FROM ({SCORE_GOLDEN_BATCH_SQL})),
+checks AS (
+  SELECT 'training_accuracy' AS "check", CAST(v AS DOUBLE) AS value FROM t
+  UNION ALL SELECT 'batch_accuracy', CAST(v AS DOUBLE) FROM b)
+SELECT "check", value, 0.8::DOUBLE AS threshold, coalesce(value >= 0.8, false) AS passed FROM checks
+UNION ALL
+SELECT 'overall', CASE WHEN count(value) = count(*) THEN min(value) END, 0.8::DOUBLE,
+  coalesce(bool_and(coalesce(value >= 0.8, false)), false)
+FROM checks
+"""
