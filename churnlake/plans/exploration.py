@@ -28,6 +28,8 @@ CHURN_RATE_COLUMNS = [
     "PaperlessBilling",
     "PaymentMethod",
 ]
+from churnlake.functions.hashing import portable_hash_sql
+from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL
 
 
 def rate_by_value(df: DataFrame, cols: list[str], label: str) -> DataFrame:
@@ -107,8 +109,6 @@ def input_example(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
 
 # ------------------------------------------------- reference SQL (DuckDB)
 
-from churnlake.functions.hashing import portable_hash_sql  # noqa: E402
-from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL  # noqa: E402
 
 CHURN_RATE_BY_CATEGORY_SQL = f"WITH e AS ({ENRICHED_CUSTOMERS_SQL})\n" + "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*)::BIGINT AS customers,

@@ -24,6 +24,8 @@ from churnlake.sources.files import read_table
 
 GOLDEN = "golden_customers"
 REQUESTS = "score_requests"
+from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL
+from churnlake.plans.change_feed import CURRENT_SERVICE_FEATURES_SQL
 
 
 def fixed_scorer() -> FixedLogisticScorer:
@@ -189,8 +191,6 @@ def validate_fixed_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------- reference SQL (DuckDB)
 
-from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL  # noqa: E402
-from churnlake.plans.change_feed import CURRENT_SERVICE_FEATURES_SQL  # noqa: E402
 
 FIXED_PROBABILITY_SQL = (
     "1e0 / (1e0 + exp(-(1.2e0 - 0.06e0 * tenure - 0.15e0 * Contract + 0.005e0 * MonthlyCharges"
