@@ -184,3 +184,43 @@ def upsert(
     if table.key_buckets and mode == "overwrite":
         spark.sql(f"TRUNCATE TABLE {table.name}")
     insert_overwrite(spark, merged, table.name)
+
+
+def upsert_latest(
+    spark: SparkSession, table: FeatureTable, batch: DataFrame, order: Sequence[str]
+) -> None:
+    """Merge ``batch`` into ``table`` keeping, per key, the row with the greatest ``order``.
+
+    Unlike :func:`upsert`, an incoming row that is older than the stored row
+    of its key is ignored, so replaying a batch, or receiving records out of
+    order, never moves a key backwards. The batch may hold several rows per
+    key; NULL keys are dropped. With a bucketed table only the buckets the
+    batch touches are read and rewritten.
+    """
+    from churnlake.operators.latest import latest_per_key
+
+    keys = list(table.primary_keys)
+    if len(keys) != 1:
+        raise ValueError("upsert_latest needs a single key column")
+    key = keys[0]
+    target_cols = table.read(spark).columns
+    incoming = batch.select(*target_cols).where(F.col(key).isNotNull())
+    current = spark.table(table.name)
+    if table.key_buckets:
+        incoming = incoming.withColumn(BUCKET_COLUMN, key_bucket(keys, table.key_buckets))
+        touched = incoming.select(BUCKET_COLUMN).distinct()
+        current = current.join(touched, BUCKET_COLUMN, "left_semi")
+        # Partition by bucket once: the per-key merge runs inside that
+        # partitioning and every task writes whole buckets (one file each).
+        candidates = current.unionByName(incoming).repartition(F.col(BUCKET_COLUMN))
+        rest = [c for c in target_cols if c != key and c not in order]
+        packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+        merged = (
+            candidates.groupBy(BUCKET_COLUMN, key)
+            .agg(F.max(packed).alias("_rec"))
+            .select(key, "_rec.*", BUCKET_COLUMN)
+        )
+    else:
+        candidates = current.select(*target_cols).unionByName(incoming)
+        merged = latest_per_key(candidates, key, list(order))
+    insert_overwrite(spark, merged, table.name)
