@@ -13,7 +13,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -146,22 +146,37 @@ def model_pipeline(
     label: str,
     seed: int,
 ) -> PipelineModel:
-    """Fit preprocessing, scaling and boosted trees as one raw-columns model."""
+    """Fit preprocessing, scaling and boosted trees as one raw-columns model.
+
+    The preprocessed training rows are persisted while the trees are grown,
+    since every boosting iteration passes over them.
+    """
     prep = fit_preprocessing(train, booleans, numerics, categoricals)
-    ready = prep.transform(train).select(label, FEATURES)
-    gbt = boosted_classifier(params, label, seed).fit(ready)
+    ready = prep.transform(train).select(label, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        gbt = boosted_classifier(params, label, seed).fit(ready)
+    finally:
+        ready.unpersist()
     return PipelineModel(stages=[*prep.stages, gbt, scalar_output(prep)])
 
 
 def fit_preprocessing(
     train: DataFrame, booleans: Sequence[str], numerics: Sequence[str], categoricals: Sequence[str]
 ) -> PipelineModel:
-    """Fitted encoder, standardizer and assembler (features vector column)."""
-    encoder = TabularEncoder(
-        booleanCols=list(booleans), numericCols=list(numerics), categoricalCols=list(categoricals)
-    ).fit(train)
-    encoded = encoder.output_columns()
-    scaler = Standardizer(inputCols=encoded).fit(encoder.transform(train))
+    """Fitted encoder, standardizer and assembler (features vector column).
+
+    Fitting makes several passes over the training rows, so they are
+    persisted for the duration of the fit.
+    """
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        encoder = TabularEncoder(
+            booleanCols=list(booleans), numericCols=list(numerics), categoricalCols=list(categoricals)
+        ).fit(cached)
+        encoded = encoder.output_columns()
+        scaler = Standardizer(inputCols=encoded).fit(encoder.transform(cached))
+    finally:
+        cached.unpersist()
     assembler = VectorAssembler(inputCols=encoded, outputCol=FEATURES, handleInvalid="keep")
     return PipelineModel(stages=[encoder, scaler, assembler])
 
