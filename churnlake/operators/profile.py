@@ -133,7 +133,7 @@ def exact_quantiles(
         probs = [j / buckets for j in range(1, buckets)]
         bounds = freq.agg(F.percentile_approx("v", probs, 10 * buckets).alias("b")).collect()[0]["b"]
         inner = sorted({b for b in (bounds or []) if b is not None and math.isfinite(b)})
-        splits = [-math.inf, *inner, math.inf]
+        splits = [-math.inf, *(inner or [0.0]), math.inf]
         bucketed = Bucketizer(
             splits=splits, inputCol="v", outputCol="bucket", handleInvalid="keep"
         ).transform(freq)
