@@ -64,6 +64,11 @@ def summary_stats(
             if not exact:
                 aggs.append(F.percentile_approx(c, list(QUARTILES), accuracy).alias(f"q{i}"))
     agg_df = df.agg(*aggs)
+    numeric_fields = [f for f in fields if not isinstance(f.dataType, T.StringType)]
+    exact_q: dict[str, list] = {}
+    if exact and numeric_fields:
+        prepared = df.select(*[_numeric(f.name, f.dataType).alias(f.name) for f in numeric_fields])
+        exact_q = exact_column_quantiles(prepared, [f.name for f in numeric_fields], QUARTILES)
 
     null_d = F.lit(None).cast("double")
     null_s = F.lit(None).cast("string")
@@ -87,8 +92,7 @@ def summary_stats(
             )
         else:
             if exact:
-                qs = exact_quantiles(df.select(_numeric(f.name, f.dataType).alias("v")), "v", QUARTILES)
-                quarts = [F.lit(q).cast("double") for q in qs]
+                quarts = [F.lit(q).cast("double") for q in exact_q[f.name]]
             else:
                 quarts = [F.col(f"q{i}")[j] for j in range(len(QUARTILES))]
             entries.append(
@@ -116,58 +120,100 @@ def summary_stats(
 def exact_quantiles(
     df: DataFrame, col: str, quantiles: Sequence[float], buckets: int = 1024
 ) -> list[float | None]:
+    """Exact lower quantiles of one column (see :func:`exact_column_quantiles`)."""
+    return exact_column_quantiles(df, [col], quantiles, buckets)[col]
+
+
+def exact_column_quantiles(
+    df: DataFrame, cols: Sequence[str], quantiles: Sequence[float], buckets: int = 1024
+) -> dict[str, list[float | None]]:
     """Exact lower quantiles: for each q, the smallest v with #(x <= v) >= q * n.
 
-    A distributed selection in three small jobs over the column's distinct
-    values (counted with a map-side combine). Approximate quantile boundaries
-    split the distinct values into ordered buckets; exact per-bucket counts
-    locate the bucket holding each target rank; a running count inside only
-    those buckets finds the values. Memory per task is bounded by one bucket,
-    never by the column. NULL and NaN are ignored; no values gives NULLs.
+    A distributed selection over the columns' distinct values, in four jobs
+    whatever the number of columns:
+
+    1. distinct (column, value) counts, combined on the map side (one scan);
+    2. approximate quantile boundaries per column split the distinct values
+       into ordered buckets;
+    3. exact counts per (column, bucket) locate the bucket holding each target
+       rank;
+    4. a running count inside only those buckets finds the values.
+
+    Memory per task is bounded by one bucket, never by a column. NULL and NaN
+    are ignored; a column without values gives NULLs.
     """
-    values = df.select(F.col(col).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v")
-    )
-    freq = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).persist()
+    cols = list(cols)
+    pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols])
+    values = df.select(F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    freq = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")).persist()
     try:
         probs = [j / buckets for j in range(1, buckets)]
-        bounds = freq.agg(F.percentile_approx("v", probs, 10 * buckets).alias("b")).collect()[0]["b"]
-        inner = sorted({b for b in (bounds or []) if b is not None and math.isfinite(b)})
-        splits = [-math.inf, *(inner or [0.0]), math.inf]
-        bucketed = Bucketizer(
-            splits=splits, inputCol="v", outputCol="bucket", handleInvalid="keep"
-        ).transform(freq)
-        per_bucket = sorted(
-            (int(r["bucket"]), int(r["n"]))
-            for r in bucketed.groupBy("bucket").agg(F.sum("n").alias("n")).collect()
-        )
-        total = sum(n for _, n in per_bucket)
-        if total == 0:
-            return [None for _ in quantiles]
-        targets = []
-        for q in quantiles:
-            rank = min(max(1, math.ceil(q * total)), total)
-            before = 0
-            for b, n in per_bucket:
-                if before + n >= rank:
-                    targets.append((b, rank - before))
-                    break
-                before += n
-        chosen = sorted({b for b, _ in targets})
-        w = Window.partitionBy("bucket").orderBy("v").rowsBetween(
+        bounds = {
+            r["c"]: r["b"]
+            for r in freq.groupBy("c").agg(F.percentile_approx("v", probs, 10 * buckets).alias("b")).collect()
+        }
+        parts = []
+        for c in cols:
+            inner = sorted({b for b in (bounds.get(c) or []) if b is not None and math.isfinite(b)})
+            splits = [-math.inf, *(inner or [0.0]), math.inf]
+            parts.append(
+                Bucketizer(splits=splits, inputCol="v", outputCol="bucket", handleInvalid="keep").transform(
+                    freq.where(F.col("c") == c)
+                )
+            )
+        bucketed = parts[0]
+        for part in parts[1:]:
+            bucketed = bucketed.unionByName(part)
+        per_bucket: dict[str, list[tuple[int, int]]] = {c: [] for c in cols}
+        for r in bucketed.groupBy("c", "bucket").agg(F.sum("n").alias("n")).collect():
+            per_bucket[r["c"]].append((int(r["bucket"]), int(r["n"])))
+        targets: dict[str, list[tuple[int, int] | None]] = {}
+        for c in cols:
+            counts = sorted(per_bucket[c])
+            total = sum(n for _, n in counts)
+            found: list[tuple[int, int] | None] = []
+            for q in quantiles:
+                if total == 0:
+                    found.append(None)
+                    continue
+                rank = min(max(1, math.ceil(q * total)), total)
+                before = 0
+                for b, n in counts:
+                    if before + n >= rank:
+                        found.append((b, rank - before))
+                        break
+                    before += n
+            targets[c] = found
+        wanted = {(c, t[0]) for c in cols for t in targets[c] if t is not None}
+        if not wanted:
+            return {c: [None for _ in quantiles] for c in cols}
+        keep = F.lit(False)
+        for c, b in wanted:
+            keep = keep | ((F.col("c") == c) & (F.col("bucket") == float(b)))
+        w = Window.partitionBy("c", "bucket").orderBy("v").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
-        running = bucketed.where(F.col("bucket").isin([float(b) for b in chosen])).withColumn(
-            "cum", F.sum("n").over(w)
-        )
-        picks = running.agg(
-            *[
-                F.min(F.when((F.col("bucket") == float(b)) & (F.col("cum") >= local), F.col("v"))).alias(
-                    f"q{i}"
-                )
-                for i, (b, local) in enumerate(targets)
-            ]
-        ).collect()[0]
-        return [picks[f"q{i}"] for i in range(len(targets))]
+        running = bucketed.where(keep).withColumn("cum", F.sum("n").over(w))
+        aggs = []
+        for c in cols:
+            for i, t in enumerate(targets[c]):
+                if t is None:
+                    continue
+                b, local = t
+                hit = (F.col("c") == c) & (F.col("bucket") == float(b)) & (F.col("cum") >= local)
+                aggs.append(F.min(F.when(hit, F.col("v"))).alias(f"{len(aggs)}"))
+        picked = running.agg(*aggs).collect()[0]
+        out: dict[str, list[float | None]] = {}
+        k = 0
+        for c in cols:
+            vals: list[float | None] = []
+            for t in targets[c]:
+                if t is None:
+                    vals.append(None)
+                else:
+                    vals.append(picked[k])
+                    k += 1
+            out[c] = vals
+        return out
     finally:
         freq.unpersist()

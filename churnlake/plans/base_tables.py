@@ -111,7 +111,10 @@ def ingest_customer_extract(
     harmless. Rejected keys are written to the quarantine table. Returns the
     loaded rows, read back from the two base tables in export column order.
     """
-    raw = read_table(spark, data_dir, "customer_extract")
+    return _ingest_rows(spark, read_table(spark, data_dir, "customer_extract"), database)
+
+
+def _ingest_rows(spark: SparkSession, raw: DataFrame, database: str) -> DataFrame:
     consistency = key_consistency(raw, churn.KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean = clean_customers(loadable_rows(consistency, churn.KEY).select(*raw.columns))
@@ -364,3 +367,20 @@ FROM clean""")
 PROFILE_BASE_TABLES_SQL = (
     f"WITH clean AS ({CLEANED_CUSTOMERS_SQL})\n" + "\nUNION ALL\n".join(_PROFILE_PARTS)
 )
+
+
+def ingest_customer_csv(
+    spark: SparkSession, csv_path: str, database: str = churn.DATABASE
+) -> DataFrame:
+    """Load a CSV export of the customer file into the base tables.
+
+    The CSV is read with the export's declared schema (no inference pass),
+    keeping leading and trailing spaces so that blank totals stay blank, and
+    allowing quoted values that span lines. The rest is
+    :func:`ingest_customer_extract`'s work on those rows.
+    """
+    from churnlake.sources.files import csv_scan
+    from churnlake.sources.schemas import CUSTOMER_EXTRACT
+
+    raw = csv_scan(spark, csv_path, CUSTOMER_EXTRACT, multiLine="true", nanValue="NaN")
+    return _ingest_rows(spark, raw, database)

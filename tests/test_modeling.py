@@ -164,3 +164,12 @@ def test_small_search_and_refit(spark):
     a = [r.probability for r in model.transform(train).orderBy("customerID").collect()]
     b = [r.probability for r in again.transform(train).orderBy("customerID").collect()]
     assert a == b
+
+
+def test_input_example_is_stored_with_a_bundle(spark):
+    from churnlake.plans import exploration as ex
+    from tests.conftest import assert_same_rows, duck
+
+    d = data_dir("sf0.01")
+    got = md.model_input_example(spark, d).collect()
+    assert_same_rows(got, duck(d).execute(ex.INPUT_EXAMPLE_SQL).fetchall())
