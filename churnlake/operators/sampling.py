@@ -12,6 +12,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlake.functions.hashing import portable_hash
 
@@ -63,7 +64,7 @@ def stratified_split(
     seed: int,
     names: Sequence[str] = ("train", "valid"),
     split_col: str = "split",
-    rows_per_bucket: int = 50000,
+    buckets: int = 4096,
 ) -> DataFrame:
     """Split rows into two parts with exact per-class quotas (see :func:`class_quotas`).
 
@@ -71,40 +72,42 @@ def stratified_split(
     first quota rows go to ``names[0]``, the rest to ``names[1]``.
 
     Ranking a whole class in one window would put each class in one task.
-    Instead rows are spread over hash buckets: the hash is uniform, so buckets
-    are balanced. Counts per (class, bucket) give each bucket's offset, and a
-    row's rank is its bucket offset plus its rank inside the bucket. The
-    offsets table has (classes x buckets) rows and is broadcast.
+    Instead rows are spread over hash buckets: the hash is uniform, so the
+    buckets are balanced. One counting pass over (class, bucket) gives both
+    the class sizes (hence the quotas) and each bucket's offset within its
+    class; a row's rank is its bucket offset plus its rank inside the bucket.
+    The offsets table has at most (classes x buckets) rows and is broadcast.
     """
+    spark = df.sparkSession
     h = portable_hash(seed, key)
-    counts_rows = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
-    if len(counts_rows) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    counts = {r[label]: r["n"] for r in counts_rows}
-    total = sum(counts.values())
-    quotas = class_quotas(counts, fraction)
-    buckets = int(min(max(total // rows_per_bucket, 1), 65536))
-
     hashed = df.withColumns({"_h": h, "_b": F.floor(h * F.lit(buckets)).cast("int")})
-    per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.partitionBy(label).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    quota_expr = None
-    for c, q in quotas.items():
-        cond = F.col(label).isNull() if c is None else F.col(label) == F.lit(c)
-        quota_expr = F.when(cond, F.lit(q)) if quota_expr is None else quota_expr.when(cond, F.lit(q))
-    offsets = per_bucket.select(
-        label,
-        "_b",
-        (F.sum("_n").over(w_off) - F.col("_n")).alias("_offset"),
-        quota_expr.alias("_quota"),
+    counted = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n")).collect()
+    per_class: dict = {}
+    for r in counted:
+        per_class.setdefault(r[label], []).append((r["_b"], r["_n"]))
+    if len(per_class) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    quotas = class_quotas({c: sum(n for _, n in bs) for c, bs in per_class.items()}, fraction)
+    offsets = []
+    for c, bs in per_class.items():
+        running = 0
+        for b, n in sorted(bs):
+            offsets.append((c, b, running, quotas[c]))
+            running += n
+    label_type = df.schema[label].dataType
+    schema = T.StructType(
+        [
+            T.StructField("_label", label_type),
+            T.StructField("_ob", T.IntegerType()),
+            T.StructField("_offset", T.LongType()),
+            T.StructField("_quota", T.LongType()),
+        ]
     )
+    offsets_df = spark.createDataFrame(offsets, schema)
     w_row = Window.partitionBy(label, "_b").orderBy("_h", key)
     ranked_rows = hashed.withColumn("_r", F.row_number().over(w_row))
-    offsets = offsets.withColumnRenamed(label, "_label").withColumnRenamed("_b", "_ob")
-    cond = ranked_rows[label].eqNullSafe(offsets["_label"]) & (ranked_rows["_b"] == offsets["_ob"])
-    ranked = ranked_rows.join(F.broadcast(offsets), cond, "inner").drop("_label", "_ob")
+    cond = ranked_rows[label].eqNullSafe(offsets_df["_label"]) & (ranked_rows["_b"] == offsets_df["_ob"])
+    ranked = ranked_rows.join(F.broadcast(offsets_df), cond, "inner").drop("_label", "_ob")
     return ranked.withColumn(
         split_col,
         F.when(F.col("_offset") + F.col("_r") <= F.col("_quota"), F.lit(names[0])).otherwise(

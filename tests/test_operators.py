@@ -162,7 +162,7 @@ def test_class_quotas_and_split(spark):
     rows = [(f"c{i:03d}", 1 if i < 30 else 0) for i in range(100)]
     df = spark.createDataFrame(rows, "k string, y int")
     a = stratified_split(df, "y", "k", 0.9, 11).collect()
-    b = stratified_split(df.repartition(7), "y", "k", 0.9, 11, rows_per_bucket=3).collect()
+    b = stratified_split(df.repartition(7), "y", "k", 0.9, 11, buckets=3).collect()
     count = {(r.y, r.split): 0 for r in a}
     for r in a:
         count[(r.y, r.split)] += 1
