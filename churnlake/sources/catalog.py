@@ -61,7 +61,9 @@ def insert_overwrite(spark: SparkSession, df: DataFrame, name: str) -> None:
     comment. A frame that reads the table itself is first staged in a
     separate table, because a table cannot be overwritten while it is read.
     With a partitioned table and dynamic partition overwrite only the
-    partitions present in ``df`` are replaced.
+    partitions present in ``df`` are replaced. If the final copy fails, the
+    staging table is kept so the new content can be restored from it; it is
+    dropped after a successful copy.
     """
     _check_name(name)
     columns = spark.table(name).columns
@@ -74,5 +76,8 @@ def insert_overwrite(spark: SparkSession, df: DataFrame, name: str) -> None:
             .write.option("partitionOverwriteMode", "dynamic")
             .insertInto(name, overwrite=True)
         )
-    finally:
-        drop_table(spark, staging)
+    except Exception as err:
+        raise RuntimeError(
+            f"overwriting {name} failed; its new content is kept in {staging}"
+        ) from err
+    drop_table(spark, staging)
