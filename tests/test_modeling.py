@@ -173,3 +173,32 @@ def test_input_example_is_stored_with_a_bundle(spark):
     d = data_dir("sf0.01")
     got = md.model_input_example(spark, d).collect()
     assert_same_rows(got, duck(d).execute(ex.INPUT_EXAMPLE_SQL).fetchall())
+
+
+def test_search_refit_register_and_accept(spark):
+    from churnlake.operators.tuning import Dimension
+
+    d = data_dir("sf0.001")
+    table = "search_test.models"
+    spark.sql("DROP DATABASE IF EXISTS search_test CASCADE")
+    assert md.validate_candidate(spark, d, table).count() == 0
+    small = [
+        Dimension("max_depth", "quniform", 2, 3, 1),
+        Dimension("n_estimators", "quniform", 3, 6, 1),
+        Dimension("learning_rate", "loguniform", -2, -1),
+        Dimension("min_child_weight", "loguniform", 0, 1),
+    ]
+    trials = md.train_churn_model(spark, d, max_evals=4, parallelism=2, seed=1, registry_table=table, space=small)
+    rows = trials.collect()
+    assert [r.trial_id for r in rows] == [1, 2, 3, 4]
+    assert all(r.log_loss >= 0 and 0 <= r.accuracy <= 1 for r in rows)
+    candidate = registry.latest_in_stage(spark, table, md.MODEL_NAME, "Staging")
+    loaded = bundles.load_bundle(spark, candidate.path)
+    best = min(rows, key=lambda r: (r.log_loss, r.trial_id))
+    assert loaded.params["max_depth"] == best.max_depth and loaded.params["n_estimators"] == best.n_estimators
+    assert "accuracy" in loaded.metrics and loaded.spec is not None
+    gate = {r.check: r for r in md.validate_candidate(spark, d, table).collect()}
+    assert set(gate) == {"training_accuracy", "batch_accuracy", "overall"}
+    assert gate["training_accuracy"].value == pytest.approx(loaded.metrics["accuracy"])
+    stage = registry.stages(spark, table, md.MODEL_NAME)[candidate.version]
+    assert stage == ("Production" if gate["overall"].passed else "Staging")
