@@ -137,6 +137,15 @@ def boosted_classifier(
     )
 
 
+def training_partitions(spark) -> int:
+    """Partitions for rows that boosting passes over many times: one per core of the cluster.
+
+    Each tree level is one job over these partitions, so every core takes part
+    in every level; on a large cluster the partition count grows with the cores.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def model_pipeline(
     train: DataFrame,
     booleans: Sequence[str],
@@ -152,7 +161,12 @@ def model_pipeline(
     since every boosting iteration passes over them.
     """
     prep = fit_preprocessing(train, booleans, numerics, categoricals)
-    ready = prep.transform(train).select(label, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    ready = (
+        prep.transform(train)
+        .select(label, FEATURES)
+        .repartition(training_partitions(train.sparkSession))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         gbt = boosted_classifier(params, label, seed).fit(ready)
     finally:
