@@ -54,28 +54,40 @@ def table_overwrite(df: DataFrame, name: str, format: str = "parquet") -> None:
     df.write.mode("overwrite").format(format).saveAsTable(_check_name(name))
 
 
-def insert_overwrite(spark: SparkSession, df: DataFrame, name: str) -> None:
+def insert_overwrite(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    validate=None,
+    truncate_first: bool = False,
+) -> None:
     """Replace the rows of an existing table, keeping its definition.
 
     Unlike an overwriting ``saveAsTable`` this keeps table properties and the
-    comment. A frame that reads the table itself is first staged in a
-    separate table, because a table cannot be overwritten while it is read.
-    With a partitioned table and dynamic partition overwrite only the
-    partitions present in ``df`` are replaced. If the final copy fails, the
-    staging table is kept so the new content can be restored from it; it is
-    dropped after a successful copy.
+    comment. The new rows are first written to a separate staging table,
+    because a table cannot be overwritten while it is read, and so that
+    ``validate`` can inspect them (it raises to reject them) before the table
+    is touched. With a partitioned table and dynamic partition overwrite only
+    the partitions present in ``df`` are replaced; ``truncate_first`` empties
+    the table before the copy. If the copy fails, the staging table is kept
+    so the new content can be restored from it; otherwise it is dropped.
     """
     _check_name(name)
     columns = spark.table(name).columns
     database = name.split(".")[0] + "." if "." in name else ""
     staging = f"{database}_staging_{uuid.uuid4().hex}"
     df.select(*columns).write.mode("overwrite").format("parquet").saveAsTable(staging)
+    staged = spark.table(staging)
+    if validate is not None:
+        try:
+            validate(staged)
+        except Exception:
+            drop_table(spark, staging)
+            raise
     try:
-        (
-            spark.table(staging)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(name, overwrite=True)
-        )
+        if truncate_first:
+            spark.sql(f"TRUNCATE TABLE {name}")
+        staged.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
     except Exception as err:
         raise RuntimeError(
             f"overwriting {name} failed; its new content is kept in {staging}"

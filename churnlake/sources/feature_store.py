@@ -156,7 +156,8 @@ def upsert(
 
     ``mode="merge"`` replaces matching keys, adds new ones and keeps the rest;
     ``mode="overwrite"`` replaces the whole content. A batch with a NULL or
-    repeated key raises and leaves the table unchanged.
+    repeated key raises and leaves the table unchanged. The batch is computed
+    once: keys are checked on the staged result of the merge.
     """
     batch = df.transform(compute) if compute is not None else df
     keys = list(table.primary_keys)
@@ -165,7 +166,6 @@ def upsert(
     if extra:
         raise ValueError(f"columns not in {table.name}: {extra}")
     batch = batch.select(*target_cols)
-    check_keys(batch, keys)
     if mode == "overwrite":
         merged = batch
     elif mode == "merge":
@@ -181,9 +181,15 @@ def upsert(
         raise ValueError(f"unknown mode {mode!r}")
     if table.key_buckets and BUCKET_COLUMN not in merged.columns:
         merged = merged.withColumn(BUCKET_COLUMN, key_bucket(keys, table.key_buckets))
-    if table.key_buckets and mode == "overwrite":
-        spark.sql(f"TRUNCATE TABLE {table.name}")
-    insert_overwrite(spark, merged, table.name)
+    # The staged result holds every batch row, so a NULL or repeated batch key
+    # shows up there; it is rejected before the table is touched.
+    insert_overwrite(
+        spark,
+        merged,
+        table.name,
+        validate=lambda staged: check_keys(staged, keys),
+        truncate_first=bool(table.key_buckets) and mode == "overwrite",
+    )
 
 
 def upsert_latest(
