@@ -145,7 +145,7 @@ def test_bundle_round_trip_and_registry(spark):
     assert registry.stages(spark, table, "m") == {v1: "Archived", v2: "Production"}
 
 
-def test_held_out_accuracy_of_reference_fit(spark):
+def test_held_out_accuracy_of_standard_fit(spark):
     got = md.fit_churn_classifier(spark, data_dir("sf0.01"))
     rows = got.collect()
     acc = np.mean([r.prediction == r.Churn for r in rows])
