@@ -202,3 +202,21 @@ def test_search_refit_register_and_accept(spark):
     assert gate["training_accuracy"].value == pytest.approx(loaded.metrics["accuracy"])
     stage = registry.stages(spark, table, md.MODEL_NAME)[candidate.version]
     assert stage == ("Production" if gate["overall"].passed else "Staging")
+
+
+def test_trial_results_do_not_depend_on_concurrency_or_order(spark):
+    from churnlake.operators.tuning import run_concurrently
+
+    runner = md._TrialRunner(spark, data_dir("sf0.001"))
+    try:
+        sets = [
+            {"max_depth": 2, "n_estimators": 3, "learning_rate": 0.3, "min_child_weight": 1.0},
+            {"max_depth": 3, "n_estimators": 4, "learning_rate": 0.1, "min_child_weight": 2.0},
+            {"max_depth": 2, "n_estimators": 5, "learning_rate": 0.2, "min_child_weight": 1.0},
+        ]
+        serial = [runner.evaluate(p) for p in sets]
+        together = run_concurrently(runner.evaluate, list(reversed(sets)), 3)[::-1]
+    finally:
+        runner.release()
+    assert serial == together
+    assert all(r["log_loss"] >= 0 and 0 <= r["accuracy"] <= 1 for r in serial)
