@@ -9,7 +9,7 @@ with the latest ``(changed_at, change_id)``, whatever the arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake import churn
@@ -131,6 +131,95 @@ def approx_distinct_customers_changes(
     )
 
 
+
+def utc_day_start(c: str):
+    """First instant of the UTC calendar day of a timestamp, whatever the session zone."""
+    wall = F.convert_timezone(None, F.lit("UTC"), F.col(c))
+    return F.make_timestamp(
+        F.year(wall), F.month(wall), F.dayofmonth(wall), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
+
+
+# Delay bands of the arrival report, in seconds: one hour, one day, one week.
+DELAY_BANDS = {"over_1h": 3600, "over_1d": 86400, "over_7d": 604800}
+
+
+def feed_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay (received_at minus changed_at) of feed deliveries per UTC day of change.
+
+    Sizes the stream watermark: a stream's event-time maximum never runs ahead
+    of arrival time, so a record can only fall behind a watermark of ``d``
+    seconds if its own delay exceeds ``d``; the ``over_*`` counts bound what
+    such a watermark would drop. Every delivery counts, redeliveries included,
+    since the stream sees them all. One aggregation, combined on the map side.
+    """
+    feed = read_table(spark, data_dir, FEED).select("changed_at", "received_at")
+    delay = (F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(1e6)
+    bands = [F.count_if(delay > F.lit(float(s))).alias(name) for name, s in DELAY_BANDS.items()]
+    return feed.groupBy(utc_day_start("changed_at").alias("day_start")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count(delay).alias("timed"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+        *bands,
+    )
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly distribution of the model's service features over the feature history.
+
+    One row per (month, numeric feature) with the share present, mean and
+    deviation, and one per (month, feature, level) of every boolean and
+    categorical feature with its count and share of the month's records
+    (a NULL level counts missing values). Comparing months, or a month with
+    the training data, shows drift between training and scoring. Every
+    feature is expanded in one pass and aggregated once on the map side; the
+    month totals come from the small aggregated result.
+    """
+    history = service_features_of_changes(spark, data_dir)
+    numeric = [c for c in churn.SERVICE_FEATURE_COLUMNS if c in churn.NUMERIC_FEATURES]
+    levelled = [c for c in churn.SERVICE_FEATURE_COLUMNS if c not in churn.NUMERIC_FEATURES]
+    entries = [
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.lit("numeric").alias("kind"),
+            F.lit(None).cast("string").alias("level"),
+            F.col(c).cast("double").alias("v"),
+        )
+        for c in numeric
+    ] + [
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.lit("level").alias("kind"),
+            F.col(c).cast("string").alias("level"),
+            F.lit(None).cast("double").alias("v"),
+        )
+        for c in levelled
+    ]
+    expanded = history.select(
+        utc_month_start("changed_at").alias("month_start"), F.inline(F.array(*entries))
+    )
+    grouped = expanded.groupBy("month_start", "feature", "kind", "level").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("v").alias("present"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("stddev"),
+    )
+    records = F.sum("n").over(Window.partitionBy("month_start", "feature"))
+    numeric_row = F.col("kind") == "numeric"
+    return grouped.select(
+        "month_start",
+        "feature",
+        "kind",
+        "level",
+        records.alias("records"),
+        F.when(numeric_row, F.col("present")).otherwise(F.col("n")).alias("count"),
+        (F.when(numeric_row, F.col("present")).otherwise(F.col("n")) / records).alias("share"),
+        "mean",
+        "stddev",
+    )
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _FEED_COLUMNS = ["change_id", "customerID", "changed_at", "received_at", *churn.SERVICE_COLUMNS]
@@ -218,3 +307,46 @@ SELECT date_trunc('month', changed_at) AS month_start, count(*)::BIGINT AS recor
   count(DISTINCT customerID)::BIGINT AS approx_customers
 FROM service_changes GROUP BY 1
 """
+
+
+FEED_ARRIVAL_DELAY_SQL = f"""
+SELECT date_trunc('day', changed_at) AS day_start, count(*)::BIGINT AS deliveries,
+  count(d)::BIGINT AS timed, avg(d) AS mean_delay_seconds, max(d) AS max_delay_seconds,
+  {', '.join(f"count(*) FILTER (WHERE d > {s})::BIGINT AS {name}" for name, s in DELAY_BANDS.items())}
+FROM (SELECT changed_at, (epoch_us(received_at) - epoch_us(changed_at)) / 1e6 AS d
+      FROM service_changes)
+GROUP BY 1
+"""
+
+
+def _drift_sql() -> str:
+    numeric = [c for c in churn.SERVICE_FEATURE_COLUMNS if c in churn.NUMERIC_FEATURES]
+    levelled = [c for c in churn.SERVICE_FEATURE_COLUMNS if c not in churn.NUMERIC_FEATURES]
+    parts = [
+        f"SELECT month_start, '{c}' AS feature, 'numeric' AS kind, NULL::VARCHAR AS level, "
+        f"CAST({c} AS DOUBLE) AS v FROM h"
+        for c in numeric
+    ] + [
+        f"SELECT month_start, '{c}' AS feature, 'level' AS kind, CAST({c} AS VARCHAR) AS level, "
+        f"NULL::DOUBLE AS v FROM h"
+        for c in levelled
+    ]
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH h AS (SELECT date_trunc('month', changed_at) AS month_start, *
+           FROM ({SERVICE_FEATURES_OF_CHANGES_SQL})),
+e AS ({union}),
+g AS (SELECT month_start, feature, kind, level, count(*) AS n, count(v) AS present,
+        avg(v) AS mean, stddev_samp(v) AS stddev
+      FROM e GROUP BY ALL)
+SELECT month_start, feature, kind, level,
+  (sum(n) OVER (PARTITION BY month_start, feature))::BIGINT AS records,
+  (CASE WHEN kind = 'numeric' THEN present ELSE n END)::BIGINT AS count,
+  (CASE WHEN kind = 'numeric' THEN present ELSE n END)
+    / sum(n) OVER (PARTITION BY month_start, feature) AS share,
+  mean, stddev
+FROM g
+"""
+
+
+FEATURE_DRIFT_BY_MONTH_SQL = _drift_sql()

@@ -17,6 +17,8 @@ CASES = [
     (cf.apply_service_changes, cf.CURRENT_SERVICE_FEATURES_SQL),
     (cf.current_service_features, cf.CURRENT_SERVICE_FEATURES_SQL),
     (cf.summary_stats_exact, cf.SUMMARY_STATS_EXACT_SQL),
+    (cf.feed_arrival_delay, cf.FEED_ARRIVAL_DELAY_SQL),
+    (cf.feature_drift_by_month, cf.FEATURE_DRIFT_BY_MONTH_SQL),
     (ex.churn_rate_by_category, ex.CHURN_RATE_BY_CATEGORY_SQL),
     (ex.churn_rate_by_tenure_band, ex.CHURN_RATE_BY_TENURE_BAND_SQL),
     (ex.sample_customers, ex.SAMPLE_CUSTOMERS_SQL),
@@ -55,3 +57,17 @@ def test_distinct_customer_estimate_within_tolerance(spark, scale):
         row = got[month.replace(tzinfo=None)]
         assert row.records == records
         assert abs(row.approx_customers - customers) <= 0.05 * customers
+
+
+def test_drift_shares_of_each_levelled_feature_sum_to_one(spark):
+    rows = cf.feature_drift_by_month(spark, data_dir("sf0.001")).where("kind = 'level'").collect()
+    totals = {}
+    for r in rows:
+        key = (r.month_start, r.feature)
+        totals[key] = totals.get(key, 0.0) + r.share
+    assert totals and all(abs(t - 1.0) < 1e-9 for t in totals.values())
+
+
+def test_delay_bands_are_nested(spark):
+    for r in cf.feed_arrival_delay(spark, data_dir("odd")).collect():
+        assert r.deliveries >= r.timed >= r.over_1h >= r.over_1d >= r.over_7d >= 0

@@ -40,3 +40,16 @@ def test_monthly_estimate_uses_a_sketch(spark):
     text = plan_text(cf.approx_distinct_customers_changes(spark, data_dir("sf0.001")))
     assert "approx_count_distinct" in text
     assert "customerID" in text and "ReadSchema: struct<customerID:string,changed_at:timestamp>" in text
+
+
+def test_arrival_delay_reads_two_columns_in_one_aggregation(spark):
+    text = plan_text(cf.feed_arrival_delay(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<changed_at:timestamp,received_at:timestamp>" in text
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+
+
+def test_drift_expands_all_features_in_one_pass(spark):
+    text = plan_text(cf.feature_drift_by_month(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"^\(\d+\) Generate", text, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
+    assert "partial_stddev_samp" in text
