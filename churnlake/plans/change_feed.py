@@ -16,12 +16,14 @@ from churnlake import churn
 from churnlake.functions.cleaning import nan_to_null, parse_decimal
 from churnlake.functions.features import add_service_features
 from churnlake.operators.latest import distinct_by, latest_per_key
-from churnlake.operators.profile import summary_stats
+from churnlake.operators.profile import exact_column_quantiles, summary_stats
+from churnlake.operators.sampling import stratified_split
 from churnlake.plans.base_tables import (
     SERVICE_FEATURES,
     build_service_feature_table,
     clean_service_fields,
     cleaned_customers,
+    enriched_customers,
     qualified,
 )
 from churnlake.functions.features import service_features
@@ -220,6 +222,92 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+# Population stability index: numeric features are cut at the training
+# deciles; shares below the floor count as the floor, so empty bins stay finite.
+PSI_QUANTILES = [k / 10 for k in range(1, 10)]
+PSI_SHARE_FLOOR = 1e-4
+# Conventional reading of the index: below 0.1 stable, below 0.25 moderate.
+PSI_BANDS = [(0.1, "stable"), (0.25, "moderate")]
+
+
+def _binned(df: DataFrame, edges: dict[str, list[float]], leading: list[str]) -> DataFrame:
+    """One (feature, bin) row per record and service feature; NULL bin for missing values."""
+    entries = []
+    for c in churn.SERVICE_FEATURE_COLUMNS:
+        if c in edges:
+            v = F.col(c).cast("double")
+            index = F.lit(0)
+            for e in edges[c]:
+                index = index + (v > F.lit(e)).cast("int")
+            label = F.when(v.isNull() | F.isnan(v), F.lit(None)).otherwise(index.cast("string"))
+        else:
+            label = F.col(c).cast("string")
+        entries.append(F.struct(F.lit(c).alias("feature"), label.alias("bin")))
+    return df.select(*leading, F.inline(F.array(*entries)))
+
+
+def _shares(binned: DataFrame, groups: list[str], prefix: str) -> DataFrame:
+    counted = binned.groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(*groups))
+    return counted.select(*groups, "bin", total.alias(f"{prefix}_records"), (F.col("n") / total).alias(f"{prefix}_share"))
+
+
+def _psi_term(current, expected):
+    floor = F.lit(PSI_SHARE_FLOOR)
+    a, b = F.greatest(current, floor), F.greatest(expected, floor)
+    return (a - b) * F.log(a / b)
+
+
+def population_stability_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = 0.9,
+    seed: int = churn.SPLIT_SEED,
+) -> DataFrame:
+    """Population stability index of each service feature, per month of the feature history.
+
+    The expected distribution is the training split of the enriched table
+    (the model's standard split); the actual one is each month's distinct
+    change records. Numeric features are binned at the exact training
+    deciles, the others by level, missing values in a bin of their own. The
+    index sums (a - e) * ln(a / e) over the bins of both distributions.
+
+    Only the decile edges reach the driver. Bins absent from a month add a
+    per-feature constant, so the month shares need just a left join with the
+    small training shares; both sides are aggregated on the map side first.
+    """
+    enriched = enriched_customers(spark, data_dir).select(churn.KEY, churn.LABEL, *churn.SERVICE_FEATURE_COLUMNS)
+    train = stratified_split(enriched, churn.LABEL, churn.KEY, fraction, seed).where(F.col("split") == "train")
+    numeric = [c for c in churn.SERVICE_FEATURE_COLUMNS if c in churn.NUMERIC_FEATURES]
+    quantiles = exact_column_quantiles(train, numeric, PSI_QUANTILES)
+    edges = {c: sorted({q for q in quantiles[c] if q is not None}) for c in numeric}
+    expected = _shares(_binned(train, edges, []), ["feature"], "expected")
+    history = service_features_of_changes(spark, data_dir)
+    actual = _shares(
+        _binned(history, edges, [utc_month_start("changed_at").alias("month_start")]),
+        ["month_start", "feature"],
+        "actual",
+    )
+    absent = expected.groupBy("feature").agg(F.sum(_psi_term(F.lit(0.0), F.col("expected_share"))).alias("absent"))
+    e = expected.select(F.col("feature").alias("e_feature"), F.col("bin").alias("e_bin"), "expected_share")
+    on = (actual["feature"] == e["e_feature"]) & actual["bin"].eqNullSafe(e["e_bin"])
+    joined = actual.join(e, on, "left")
+    matched = F.col("e_feature").isNotNull()
+    contribution = _psi_term(F.col("actual_share"), F.coalesce(F.col("expected_share"), F.lit(0.0))) - F.when(
+        matched, _psi_term(F.lit(0.0), F.col("expected_share"))
+    ).otherwise(F.lit(0.0))
+    per_month = joined.groupBy("month_start", "feature").agg(
+        F.first("actual_records").alias("records"), F.sum(contribution).alias("partial")
+    )
+    psi = (F.col("partial") + F.coalesce(F.col("absent"), F.lit(0.0))).alias("psi")
+    scored = per_month.join(absent, "feature", "left").select("month_start", "feature", "records", psi)
+    shift = F.lit("major")
+    for bound, name in reversed(PSI_BANDS):
+        shift = F.when(F.col("psi") < F.lit(bound), F.lit(name)).otherwise(shift)
+    return scored.withColumn("shift", shift)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _FEED_COLUMNS = ["change_id", "customerID", "changed_at", "received_at", *churn.SERVICE_COLUMNS]
@@ -350,3 +438,67 @@ FROM g
 
 
 FEATURE_DRIFT_BY_MONTH_SQL = _drift_sql()
+
+
+def _population_stability_sql() -> str:
+    from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL
+    from churnlake.plans.exploration import SPLIT_TRAIN_VALIDATION_SQL
+
+    numeric = [c for c in churn.SERVICE_FEATURE_COLUMNS if c in churn.NUMERIC_FEATURES]
+
+    def bin_expr(c: str, t: str) -> str:
+        if c not in numeric:
+            return f"CAST({t}.{c} AS VARCHAR)"
+        v = f"CAST({t}.{c} AS DOUBLE)"
+        return (
+            f"CASE WHEN {v} IS NULL OR isnan({v}) THEN NULL ELSE CAST((SELECT count(*) FROM edges "
+            f"WHERE edges.feature = '{c}' AND edges.edge < {v}) AS VARCHAR) END"
+        )
+
+    def long_form(source: str, leading: str) -> str:
+        return "\nUNION ALL\n".join(
+            f"SELECT {leading}'{c}' AS feature, {bin_expr(c, 't')} AS bin FROM {source} t"
+            for c in churn.SERVICE_FEATURE_COLUMNS
+        )
+
+    values = "\nUNION ALL\n".join(f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS v FROM train" for c in numeric)
+    floor = f"{PSI_SHARE_FLOOR}::DOUBLE"
+    a = f"greatest(coalesce(ac.p, 0), {floor})"
+    b = f"greatest(coalesce(ex.p, 0), {floor})"
+    return f"""
+WITH train AS (
+  SELECT e.* FROM ({ENRICHED_CUSTOMERS_SQL}) e
+  JOIN ({SPLIT_TRAIN_VALIDATION_SQL}) s USING (customerID) WHERE s.split = 'train'),
+vals AS (SELECT feature, v, count(*) AS cnt FROM ({values})
+         WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY feature, v),
+cum AS (SELECT feature, v, sum(cnt) OVER (PARTITION BY feature ORDER BY v) AS cum,
+          sum(cnt) OVER (PARTITION BY feature) AS n FROM vals),
+edges AS (SELECT DISTINCT feature, edge FROM (
+  SELECT feature, k, min(v) AS edge FROM cum, range(1, 10) r(k)
+  WHERE cum >= greatest(1, least(n, ceil((k::DOUBLE / 10) * n))) GROUP BY feature, k)),
+hist AS (SELECT date_trunc('month', changed_at) AS month_start, *
+         FROM ({SERVICE_FEATURES_OF_CHANGES_SQL})),
+ex AS (SELECT feature, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS p
+       FROM ({long_form('train', '')}) GROUP BY feature, bin),
+ac AS (SELECT month_start, feature, bin,
+         count(*) / sum(count(*)) OVER (PARTITION BY month_start, feature) AS p,
+         sum(count(*)) OVER (PARTITION BY month_start, feature) AS records
+       FROM ({long_form('hist', 't.month_start, ')}) GROUP BY month_start, feature, bin),
+months AS (SELECT DISTINCT month_start, feature, records FROM ac),
+allbins AS (SELECT month_start, feature, bin FROM ac
+            UNION SELECT m.month_start, x.feature, x.bin FROM months m JOIN ex x USING (feature)),
+psi AS (
+  SELECT z.month_start, z.feature, sum(({a} - {b}) * ln({a} / {b})) AS psi
+  FROM allbins z
+  LEFT JOIN ac ON ac.month_start = z.month_start AND ac.feature = z.feature
+              AND ac.bin IS NOT DISTINCT FROM z.bin
+  LEFT JOIN ex ON ex.feature = z.feature AND ex.bin IS NOT DISTINCT FROM z.bin
+  GROUP BY z.month_start, z.feature)
+SELECT month_start, feature, records::BIGINT AS records, psi,
+  CASE WHEN psi < {PSI_BANDS[0][0]} THEN '{PSI_BANDS[0][1]}'
+       WHEN psi < {PSI_BANDS[1][0]} THEN '{PSI_BANDS[1][1]}' ELSE 'major' END AS shift
+FROM psi JOIN months USING (month_start, feature)
+"""
+
+
+POPULATION_STABILITY_BY_MONTH_SQL = _population_stability_sql()

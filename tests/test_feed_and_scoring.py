@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from churnlake import churn
 from churnlake.plans import change_feed as cf
 from churnlake.plans import exploration as ex
 from churnlake.plans import scoring as sc
@@ -19,6 +20,7 @@ CASES = [
     (cf.summary_stats_exact, cf.SUMMARY_STATS_EXACT_SQL),
     (cf.feed_arrival_delay, cf.FEED_ARRIVAL_DELAY_SQL),
     (cf.feature_drift_by_month, cf.FEATURE_DRIFT_BY_MONTH_SQL),
+    (cf.population_stability_by_month, cf.POPULATION_STABILITY_BY_MONTH_SQL),
     (ex.churn_rate_by_category, ex.CHURN_RATE_BY_CATEGORY_SQL),
     (ex.churn_rate_by_tenure_band, ex.CHURN_RATE_BY_TENURE_BAND_SQL),
     (ex.sample_customers, ex.SAMPLE_CUSTOMERS_SQL),
@@ -71,3 +73,12 @@ def test_drift_shares_of_each_levelled_feature_sum_to_one(spark):
 def test_delay_bands_are_nested(spark):
     for r in cf.feed_arrival_delay(spark, data_dir("odd")).collect():
         assert r.deliveries >= r.timed >= r.over_1h >= r.over_1d >= r.over_7d >= 0
+
+
+def test_stability_index_is_non_negative_and_banded(spark):
+    rows = cf.population_stability_by_month(spark, data_dir("sf0.001")).collect()
+    features = {r.feature for r in rows}
+    assert features == set(churn.SERVICE_FEATURE_COLUMNS)
+    for r in rows:
+        assert r.psi >= 0
+        assert r.shift == ("stable" if r.psi < 0.1 else "moderate" if r.psi < 0.25 else "major")
