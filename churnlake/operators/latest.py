@@ -26,7 +26,3 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         .select(key, "_rec.*")
     )
 
-
-def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per value of ``keys``, for feeds where equal keys mean equal rows."""
-    return df.dropDuplicates(list(keys))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnlake import churn
 from churnlake.functions.cleaning import nan_to_null, parse_decimal
 from churnlake.functions.features import add_service_features
-from churnlake.operators.latest import distinct_by, latest_per_key
+from churnlake.operators.latest import latest_per_key
 from churnlake.operators.profile import exact_column_quantiles, summary_stats
 from churnlake.operators.sampling import stratified_split
 from churnlake.plans.base_tables import (
@@ -49,7 +49,11 @@ def featurize_records(df: DataFrame) -> DataFrame:
 def service_features_of_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service feature history: every distinct change record, cleaned and derived."""
     feed = read_table(spark, data_dir, FEED)
-    records = distinct_by(feed, ["change_id"]).drop("received_at")
+    # A redelivery repeats the record's values with a later received_at, so a
+    # whole-row distinct without it keeps one row per change_id. Grouping on
+    # the row hash-aggregates on both sides of the shuffle, where keeping the
+    # first value of each text column per change_id would sort every partition.
+    records = feed.drop("received_at").distinct()
     return featurize_records(records).select(
         "change_id", churn.KEY, "changed_at", *churn.SERVICE_FEATURE_COLUMNS
     )
