@@ -53,3 +53,10 @@ def test_drift_expands_all_features_in_one_pass(spark):
     assert len(re.findall(r"^\(\d+\) Generate", text, re.M)) == 1
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
     assert "partial_stddev_samp" in text
+
+
+def test_feed_deduplication_is_hash_aggregated(spark):
+    text = plan_text(cf.service_features_of_changes(spark, data_dir("sf0.001")))
+    assert "SortAggregate" not in text
+    assert "partial_first" not in text
+    assert "received_at" not in text.split("ReadSchema:")[1].splitlines()[0]
