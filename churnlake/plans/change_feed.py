@@ -254,7 +254,9 @@ def _binned(df: DataFrame, edges: dict[str, list[float]], leading: list[str]) ->
 def _shares(binned: DataFrame, groups: list[str], prefix: str) -> DataFrame:
     counted = binned.groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy(*groups))
-    return counted.select(*groups, "bin", total.alias(f"{prefix}_records"), (F.col("n") / total).alias(f"{prefix}_share"))
+    return counted.select(
+        *groups, "bin", total.alias(f"{prefix}_records"), (F.col("n") / total).alias(f"{prefix}_share")
+    )
 
 
 def _psi_term(current, expected):
@@ -281,8 +283,11 @@ def population_stability_by_month(
     per-feature constant, so the month shares need just a left join with the
     small training shares; both sides are aggregated on the map side first.
     """
-    enriched = enriched_customers(spark, data_dir).select(churn.KEY, churn.LABEL, *churn.SERVICE_FEATURE_COLUMNS)
-    train = stratified_split(enriched, churn.LABEL, churn.KEY, fraction, seed).where(F.col("split") == "train")
+    enriched = enriched_customers(spark, data_dir).select(
+        churn.KEY, churn.LABEL, *churn.SERVICE_FEATURE_COLUMNS
+    )
+    split = stratified_split(enriched, churn.LABEL, churn.KEY, fraction, seed)
+    train = split.where(F.col("split") == "train")
     numeric = [c for c in churn.SERVICE_FEATURE_COLUMNS if c in churn.NUMERIC_FEATURES]
     quantiles = exact_column_quantiles(train, numeric, PSI_QUANTILES)
     edges = {c: sorted({q for q in quantiles[c] if q is not None}) for c in numeric}
@@ -293,7 +298,9 @@ def population_stability_by_month(
         ["month_start", "feature"],
         "actual",
     )
-    absent = expected.groupBy("feature").agg(F.sum(_psi_term(F.lit(0.0), F.col("expected_share"))).alias("absent"))
+    absent = expected.groupBy("feature").agg(
+        F.sum(_psi_term(F.lit(0.0), F.col("expected_share"))).alias("absent")
+    )
     e = expected.select(F.col("feature").alias("e_feature"), F.col("bin").alias("e_bin"), "expected_share")
     on = (actual["feature"] == e["e_feature"]) & actual["bin"].eqNullSafe(e["e_bin"])
     joined = actual.join(e, on, "left")
@@ -465,7 +472,9 @@ def _population_stability_sql() -> str:
             for c in churn.SERVICE_FEATURE_COLUMNS
         )
 
-    values = "\nUNION ALL\n".join(f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS v FROM train" for c in numeric)
+    values = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS v FROM train" for c in numeric
+    )
     floor = f"{PSI_SHARE_FLOOR}::DOUBLE"
     a = f"greatest(coalesce(ac.p, 0), {floor})"
     b = f"greatest(coalesce(ex.p, 0), {floor})"
