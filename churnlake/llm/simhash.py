@@ -13,9 +13,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlake.llm.components import connected_components
-from churnlake.llm.texts import column_bytes, map_blocks, with_columns
+from churnlake.llm.texts import column_bytes, map_blocks
 from churnlake.session import shared_root
 
 BITS = 64
@@ -43,19 +44,14 @@ def fingerprints(texts: list[bytes | None], shingle: int) -> np.ndarray:
     return out
 
 
-def with_fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text") -> DataFrame:
-    """Add ``simhash`` (bigint) of each whole text, over shingles of ``shingle`` words.
-
-    A text with fewer words is one shingle. A text without words, or NULL, has
-    fingerprint zero. An existing column ``simhash`` is replaced.
-    """
-    kept, schema = with_columns(docs, "simhash bigint")
+def fingerprint_table(docs: DataFrame, shingle: int) -> DataFrame:
+    """``id`` and ``simhash`` (bigint) of each whole ``text``, over shingles of ``shingle`` words."""
 
     def per_block(block):
-        own = {name: block.column(name) for name in block.schema.names}
-        return own | {"simhash": fingerprints(column_bytes(block, text), shingle).view(np.int64)}
+        return {"id": block.column("id"), "simhash": fingerprints(column_bytes(block, "text"), shingle).view(np.int64)}
 
-    return map_blocks(kept, per_block, schema, text)
+    schema = T.StructType([docs.schema["id"], T.StructField("simhash", T.LongType())])
+    return map_blocks(docs, per_block, schema, "text")
 
 
 def near_pairs(values: np.ndarray, group: np.ndarray, radius: int, side: np.ndarray):
@@ -169,25 +165,26 @@ def near_duplicates(
 ) -> DataFrame:
     """Fingerprint and group of every document: ``id``, ``simhash``, ``component_id``.
 
-    Documents link if their fingerprints differ in ``radius`` bits or fewer. The
+    A text with fewer words than a shingle is one shingle. Documents link if their fingerprints differ in ``radius`` bits or fewer. The
     component is the smallest id reachable over links, the document's own included.
-    Texts without words link like any others. ``id`` is a unique integer; rows where
+    Texts without words, and NULL ones, have
+    fingerprint zero and link like any others. ``id`` is a unique integer; rows where
     it is NULL form no links and get no component.
     """
     spark = docs.sparkSession
     shared_root(spark)
-    prints = with_fingerprints(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), shingle).drop("text")
-    prints = prints.checkpoint()
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    prints = fingerprint_table(rows, shingle).checkpoint()
     distinct = prints.where("id IS NOT NULL").groupBy("simhash").agg(F.min("id").alias("node"))
     keyed = distinct.select("simhash", "node", F.explode(bit_range_keys("simhash", radius)).alias("key"))
     # A key with more rows than a cell holds is dealt into parts; every two parts meet in a cell.
-    large = keyed.groupBy("key").count().where(F.col("count") > CELL)
-    large = large.select("key", F.ceil(F.col("count") * 2 / CELL).cast("int").alias("parts"))
+    shared = keyed.groupBy("key").count().where("count > 1")
+    parts = F.when(F.col("count") > CELL, F.ceil(F.col("count") * 2 / CELL)).otherwise(1).cast("int")
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     cells = (
-        keyed.join(large, "key", "left")
-        .withColumn("part", F.coalesce(part, F.lit(0)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts"), F.lit(1)) - 1)))
+        keyed.join(shared.select("key", parts.alias("parts")), "key")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .groupBy("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
         .agg(
             F.collect_list(

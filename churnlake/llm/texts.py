@@ -47,13 +47,16 @@ def map_blocks(
 
     def run(batches):
         gc.disable()  # blocks hold many strings and no cycles; scanning them costs more than the work
-        for block in blocks(batches, text, block_bytes):
-            columns = per_block(block)
-            arrays = [
-                c.cast(f.type) if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type)
-                for f in arrow
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+        try:
+            for block in blocks(batches, text, block_bytes):
+                columns = per_block(block)
+                arrays = [
+                    c.cast(f.type) if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type)
+                    for f in arrow
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+        finally:
+            gc.enable()
 
     return docs.mapInArrow(run, schema)
 
