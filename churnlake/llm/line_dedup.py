@@ -17,6 +17,8 @@ from churnlake.session import shared_root
 
 #: Lines with fewer words are too short to tell repeats from chance, and stay.
 MIN_WORDS = 5
+#: More lines than a text can have.
+LINES = 1 << 31
 
 
 def without(words: Column, k: Column) -> Column:
@@ -42,13 +44,20 @@ def half_keys(words: Column) -> Column:
     )
 
 
+def place_of(id: str, number: str) -> Column:
+    """A line's place as one number: smaller means earlier. Spark combines its minimum in a hash table."""
+    return (F.col(id).cast("decimal(19,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col(number)).cast("decimal(30,0)")
+
+
 def lines_of(rows: DataFrame) -> DataFrame:
-    """Each line long enough: its ``place`` (id and line number), ``words`` and ``line`` key."""
+    """Each line of ``id``, ``text`` and ``numbers`` (all if NULL): its place, words, and two hashes that name it."""
     return (
-        rows.select("id", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        rows.select("id", "numbers", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        .where("numbers IS NULL OR array_contains(numbers, number)")
         .select(
-            F.struct("id", "number").alias("place"),
-            F.struct(F.xxhash64("content").alias("a"), F.hash("content").alias("b")).alias("line"),
+            place_of("id", "number").alias("place"),
+            F.xxhash64("content").alias("line"),
+            F.hash("content").alias("check"),
             F.split("content", " ").alias("words"),
         )
         .where(F.size("words") >= MIN_WORDS)
@@ -65,18 +74,19 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """
     shared_root(docs.sparkSession)
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
-    lines = lines_of(rows)
-    first = lines.groupBy("line").agg(F.min("place").alias("first"))
+    every = lines_of(rows.withColumn("numbers", F.lit(None).cast("array<int>")))
+    lines = every.select("place", "line", "check", half_keys(F.col("words")).alias("halves")).checkpoint()
+    first = lines.groupBy("line", "check").agg(F.min("place").alias("first"))
 
-    halves = lines.select("line", F.explode(half_keys(F.col("words"))).alias("half"))
+    halves = lines.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
     maybe = halves.join(shared.select("half"), "half").select("line").distinct()
-    wanted = first.join(maybe, "line").groupBy("first.id").agg(F.collect_list("first.number").alias("numbers"))
-    candidates = (
-        lines_of(rows.join(wanted, "id").select("id", "text"))
-        .join(first.join(maybe, "line").select(F.col("first").alias("place")), "place")
-        .checkpoint()
+    wanted = (
+        first.join(maybe, "line")
+        .groupBy(F.expr(f"first div {LINES}").alias("id"))
+        .agg(F.collect_list(F.expr(f"int(first % {LINES})")).alias("numbers"))
     )
+    candidates = lines_of(rows.join(wanted, "id")).checkpoint()
 
     dropped = F.explode(F.sequence(F.lit(0), F.size("words"))).alias("dropped")
     variants = candidates.select("place", "words", dropped).select(
@@ -84,28 +94,42 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     )
     # Lines that lack the same word of one variant differ by a replacement; a whole
     # line differs from all variants equal to it by an insertion or deletion.
-    by_word = variants.groupBy("variant", "dropped").agg(F.min(F.struct("place", "dropped")).alias("least"))
-    by_variant = by_word.groupBy("variant").agg(
-        F.min("least").alias("any"), F.min(F.when(F.col("dropped") == 0, F.col("least"))).alias("whole"), F.count("*").alias("n")
+    by_word = variants.groupBy("variant", "dropped").agg(F.min("place").alias("least"), F.count("*").alias("n"))
+    by_variant = (
+        by_word.groupBy("variant")
+        .agg(
+            F.min("least").alias("any"),
+            F.min_by("dropped", "least").alias("any_dropped"),
+            F.min(F.when(F.col("dropped") == 0, F.col("least"))).alias("whole"),
+            F.sum("n").alias("n"),
+        )
+        .where("n > 1")
+        .drop("n")
     )
     near = (
-        variants.join(by_word, ["variant", "dropped"])
-        .join(by_variant, "variant")
-        .withColumn("match", F.when(F.col("dropped") == 0, F.col("any")).otherwise(F.least("least", "whole")))
-        .where(F.col("match.place") < F.col("place"))
-        .select("place", "dropped", F.col("match.place").alias("earlier"), F.col("match.dropped").alias("earlier_dropped"))
+        variants.join(by_variant, "variant")
+        .join(by_word.where("n > 1").drop("n"), ["variant", "dropped"], "left")
+        .withColumn("earlier", F.when(F.col("dropped") == 0, F.col("any")).otherwise(F.least("least", "whole")))
+        .where("earlier < place")
+        .withColumn(
+            "earlier_dropped",
+            F.when(F.col("dropped") == 0, F.col("any_dropped"))
+            .when(F.col("earlier") == F.col("whole"), 0)
+            .otherwise(F.col("dropped")),
+        )
+        .select("place", "dropped", "earlier", "earlier_dropped")
     )
     texts = candidates.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words"))
     same = without(F.col("words"), F.col("dropped")) == without(F.col("earlier_words"), F.col("earlier_dropped"))
-    near = near.join(candidates, "place").join(texts, "earlier").where(same).select("line").distinct()
+    near = near.join(candidates, "place").join(texts, "earlier").where(same).select("line", "check").distinct()
 
-    verdict = first.join(near.withColumn("near", F.lit(True)), "line", "left")
+    verdict = first.join(near.withColumn("near", F.lit(True)), ["line", "check"], "left")
     return (
-        lines.select("line", "place")
-        .join(verdict, "line")
-        .where(F.col("near") | (F.col("place") > F.col("first")))
-        .groupBy(F.col("place.id").alias(id))
-        .agg(F.sort_array(F.collect_list("place.number")).alias("numbers"))
+        lines.select("line", "check", "place")
+        .join(verdict, ["line", "check"])
+        .where("near OR place > first")
+        .groupBy(F.expr(f"place div {LINES}").alias(id))
+        .agg(F.sort_array(F.collect_list(F.expr(f"int(place % {LINES})"))).alias("numbers"))
     )
 
 
