@@ -37,7 +37,7 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
     Each round sorts only suffixes that earlier rounds left tied.
     """
     n = len(text)
-    order = np.argsort(text, kind="stable")
+    order = np.argsort(text)
     rank = np.zeros(n + 1, np.int64)
     sorted_text = text[order]
     heads = np.flatnonzero(np.r_[True, sorted_text[1:] != sorted_text[:-1]]) if n else order
@@ -52,7 +52,7 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         suffixes = order[slots]
         follow = rank[np.minimum(suffixes + width, n)]
         key = group * (n + 2) + follow
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         order[slots], key = suffixes[by], key[by]
         heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else by
         rank[order[slots]] = np.repeat(slots[heads], np.diff(np.append(heads, len(key)))) + 1
@@ -107,14 +107,20 @@ class FMIndex:
         """Ranges of suffixes that begin with a symbol and go on as those in [low, high)."""
         return self._descend(symbols, low), self._descend(symbols, high)
 
-    def search(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Suffix ranges of the patterns ``symbols[end - length : end]``; empty where there is none."""
+    def search(
+        self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray, settled: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Suffix ranges of the patterns ``symbols[end - length : end]``; empty where there is none.
+
+        A search also ends once ``settled`` suffixes or fewer are left. With 1, patterns
+        known to occur stop at the end of their only occurrence.
+        """
         low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self.size)
         alive, done = np.arange(len(ends)), 0
         while len(alive):
             low[alive], high[alive] = self.extend(symbols[ends[alive] - 1 - done], low[alive], high[alive])
             done += 1
-            alive = alive[(low[alive] < high[alive]) & (lengths[alive] > done)]
+            alive = alive[(high[alive] - low[alive] > settled) & (lengths[alive] > done)]
         return low, high
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

@@ -37,6 +37,9 @@ class Stretches:
         self.windows = window_hashes(self.symbols, window)
         inside = self.words.doc[: len(self.windows)] == self.words.doc[window - 1 :]
         self.at = np.flatnonzero(inside)
+
+    def file(self, window: int) -> None:
+        """Name the anchor of each window; stretches are windows in a row with the same one."""
         runs = window_hashes(self.symbols, min(ANCHOR, window))
         anchor = runs[: len(self.windows)].copy()
         for k in range(1, len(runs) - len(self.windows) + 1):
@@ -87,13 +90,15 @@ def smallest_owner(symbols: np.ndarray, sizes: np.ndarray, owner: np.ndarray, wi
     start = np.flatnonzero(of[: len(hashes)] == of[window - 1 :])
     # Equal windows have one answer: each is searched once.
     _, one, same = np.unique(hashes[start], return_index=True, return_inverse=True)
-    low, high = index.search(numbers + 2, start[one] + window, np.full(len(one), window))
-    order = np.argsort(low, kind="stable")
-    least = np.empty(len(one), np.int64)
-    # Ranges of different windows don't overlap.
-    flat = np.stack([low[order], high[order]], axis=1).ravel()
-    if len(flat):
-        least[order] = np.minimum.reduceat(np.append(owners, owners[-1]), flat)[::2]
+    low, high = index.search(numbers + 2, start[one] + window, np.full(len(one), window), settled=1)
+    # A single suffix is the window's own, or lies in the same stretch behind its start.
+    least = owners[low]
+    several = np.flatnonzero(high - low > 1)
+    several = several[np.argsort(low[several], kind="stable")]
+    if len(several):
+        # Ranges of different windows don't overlap.
+        flat = np.stack([low[several], high[several]], axis=1).ravel()
+        least[several] = np.minimum.reduceat(np.append(owners, owners[-1]), flat)[::2]
     return of[start], hashes[start], least[same]
 
 
@@ -111,11 +116,11 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
 
     def stretches(block: pa.Table) -> tuple[Stretches, np.ndarray]:
-        block = block.sort_by("id").combine_chunks()
         return Stretches(column_bytes(block, "text"), window), block["id"].to_numpy()
 
     def file_anchors(block: pa.Table) -> pa.Table:
         s, _ = stretches(block)
+        s.file(window)
         anchors = np.unique(s.anchor)
         out = [(k, longs(anchors[at].view(np.int64))) for k, at in by_shard(shard_of(anchors, parts))]
         return pa.table(
@@ -133,6 +138,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
         out = {"shard": [], "block": [], "symbols": [], "sizes": [], "least": [], "most": []}
         if block.num_rows:
             s, ids = stretches(block)
+            s.file(window)
             elsewhere = np.concatenate([np.zeros(0, "<i8"), *[np.frombuffer(a, "<i8") for a in common["anchors"].to_pylist()]])
             _, which = np.unique(s.anchor, return_inverse=True)
             owners = np.unique(np.stack([which, s.doc]), axis=1)[0]
@@ -183,17 +189,23 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
             for name in ("windows", "least")
         )
         order = np.argsort(windows.view("<u8"), kind="stable")
-        windows, least = np.append(windows.view("<u8")[order], 0), np.append(least[order], np.iinfo(np.int64).max)
-        own = s.windows[s.at]
-        found = np.minimum(np.searchsorted(windows[:-1], own), len(windows) - 1)
-        earlier = (windows[found] == own) & (least[found] < ids[s.words.doc[s.at]])
-        gone = covered(s.at[earlier], window, len(s.words.hashes))
-        texts, buffer = [], s.words.buffer
-        for first, last in zip(s.words.first.tolist(), s.words.first[1:].tolist()):
-            kept = np.flatnonzero(~gone[first:last]) + first
-            texts.append(b" ".join([buffer[a:b] for a, b in zip(s.words.starts[kept].tolist(), s.words.ends[kept].tolist())]).decode())
+        windows, least = np.append(windows.view("<u8")[order], np.uint64(0)), np.append(least[order], np.iinfo(np.int64).max)
+        # Most windows have no answer: a table over some of their bits tells so at once.
+        few = np.uint64(0xFFFFF)
+        maybe = np.zeros(int(few) + 1, bool)
+        maybe[windows[:-1] & few] = True
+        at = s.at[maybe[s.windows[s.at] & few]]
+        found = np.searchsorted(windows[:-1], s.windows[at])
+        earlier = (windows[found] == s.windows[at]) & (least[found] < ids[s.words.doc[at]])
+        gone = covered(at[earlier], window, len(s.words.hashes))
+        n_removed = np.bincount(s.words.doc[gone], minlength=len(ids))
+        texts = [(t or b"").split() for t in column_bytes(block, "text")]
+        for k in np.flatnonzero(n_removed).tolist():
+            own = gone[s.words.first[k] : s.words.first[k + 1]].tolist()
+            texts[k] = [word for word, out in zip(texts[k], own) if not out]
+        texts = [b" ".join(words).decode() for words in texts]
         return pa.table(
-            {"id": ids, "n_words": s.words.counts, "n_removed": np.bincount(s.words.doc[gone], minlength=len(ids)), "kept_text": texts}
+            {"id": ids, "n_words": s.words.counts, "n_removed": n_removed, "kept_text": texts}
         )
 
     blocks = rows.groupBy("block")
