@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -61,4 +61,4 @@ def nan_to_null(c: str | Column) -> Column:
 
 def blank_text(c: str | Column) -> Column:
     """True for text that is empty or only spaces, tabs or no-break spaces."""
-    return _col(c).rlike(r"^[ \t\u00a0]*$")
+    return _col(c).rlike(r"^[ \t\u00a0]*\z")

@@ -132,7 +132,7 @@ def boosted_classifier(
         maxDepth=int(params["max_depth"]),
         minInstancesPerNode=min_instances_for_child_weight(params["min_child_weight"]),
         seed=int(seed),
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
 

@@ -3,7 +3,8 @@
 Each registered bundle is a version with a stage: ``Staging`` (a candidate
 awaiting its acceptance test), ``Production`` or ``Archived``. Promoting a
 version archives the versions that were in production before. The table
-holds one row per version, so reading and rewriting it is cheap.
+holds one row per version, so reading and rewriting it is cheap. It takes one
+writer at a time: two that register at once may choose the same version.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlake.session import shared_root
 from churnlake.sources import catalog
 
 SCHEMA = T.StructType(
@@ -28,11 +30,13 @@ SCHEMA = T.StructType(
 
 
 def ensure_registry(spark: SparkSession, table: str) -> None:
+    """Declare the registry over its fixed folder, so a new session finds earlier versions."""
     if not catalog.table_exists(spark, table):
-        database = table.split(".")[0] if "." in table else None
-        if database:
-            catalog.create_database(spark, database)
-        spark.createDataFrame([], SCHEMA).write.format("parquet").saveAsTable(table)
+        if "." in table:
+            catalog.create_database(spark, table.split(".")[0])
+        place = f"{shared_root(spark)}/registries/{table}".replace("'", "\\'")
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMA.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{place}'")
 
 
 def register(spark: SparkSession, table: str, name: str, path: str, stage: str = "Staging") -> int:
@@ -48,8 +52,7 @@ def register(spark: SparkSession, table: str, name: str, path: str, stage: str =
 
 def latest_in_stage(spark: SparkSession, table: str, name: str, stage: str):
     """The newest version of ``name`` in ``stage``, or None."""
-    if not catalog.table_exists(spark, table):
-        return None
+    ensure_registry(spark, table)
     rows = (
         spark.table(table)
         .where((F.col("name") == name) & (F.col("stage") == stage))

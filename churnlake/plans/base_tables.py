@@ -41,7 +41,7 @@ from churnlake.sources.feature_store import (
 )
 from churnlake.sources.files import read_table
 
-SERVICE_FEATURES_DESCRIPTION = "Telco customer services"
+SERVICE_FEATURES_DESCRIPTION = "Current services, bills and derived service features, one row per customer"
 RECIPE_PROPERTY = "training_set.recipe"
 
 DEMOGRAPHIC = "demographic"
@@ -103,14 +103,15 @@ def enriched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_customer_extract(
-    spark: SparkSession, data_dir: str, database: str = churn.DATABASE
+    spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Load the export into the ``demographic`` and ``other_features`` tables.
 
     Drops and recreates the database first, so a rerun starts clean and is
-    harmless. Rejected keys are written to the quarantine table. Returns the
+    harmless. Unless ``database`` is named, the run has one of its own. Rejected keys are written to the quarantine table. Returns the
     loaded rows, read back from the two base tables in export column order.
     """
+    database = catalog.own_database(database)
     return _ingest_rows(spark, read_table(spark, data_dir, "customer_extract"), database)
 
 
@@ -160,13 +161,14 @@ def service_feature_table_schema(spark: SparkSession, database: str):
 
 
 def build_service_feature_table(
-    spark: SparkSession, data_dir: str, database: str = churn.DATABASE
+    spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Load the export, then merge derived service features into ``service_features``.
 
     The table is declared with its primary key, schema and description, and
     filled by a keyed merge: a rerun with the same input changes nothing.
     """
+    database = catalog.own_database(database)
     ingest_customer_extract(spark, data_dir, database)
     name = qualified(database, SERVICE_FEATURES)
     table = create_feature_table(
@@ -181,9 +183,10 @@ def build_service_feature_table(
 
 
 def build_demographic_service(
-    spark: SparkSession, data_dir: str, database: str = churn.DATABASE
+    spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Join demographics with derived service features into ``demographic_service``."""
+    database = catalog.own_database(database)
     ingest_customer_extract(spark, data_dir, database)
     demo = spark.table(qualified(database, DEMOGRAPHIC))
     feats = service_features(spark.table(qualified(database, OTHER_FEATURES)))
@@ -203,13 +206,14 @@ def training_set_spec(database: str = churn.DATABASE) -> TrainingSetSpec:
 
 
 def build_training_set_by_lookup(
-    spark: SparkSession, data_dir: str, database: str = churn.DATABASE
+    spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Look up every service feature for each demographic row (left lookup).
 
     Writes ``demographic_service`` without the key, with the recipe stored in
     the table's properties, and returns the rows with their key.
     """
+    database = catalog.own_database(database)
     build_service_feature_table(spark, data_dir, database)
     spec = training_set_spec(database)
     base = spark.table(qualified(database, DEMOGRAPHIC))
@@ -222,13 +226,14 @@ def build_training_set_by_lookup(
 
 
 def describe_service_feature_table(
-    spark: SparkSession, data_dir: str, database: str = churn.DATABASE
+    spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Schema and primary key of ``service_features`` read back by name.
 
     Builds the table, merges the same batch a second time (which must change
     nothing), then describes it under an upper-case spelling of its name.
     """
+    database = catalog.own_database(database)
     build_service_feature_table(spark, data_dir, database)
     name = qualified(database, SERVICE_FEATURES)
     from churnlake.sources.feature_store import get_feature_table
@@ -239,9 +244,10 @@ def describe_service_feature_table(
 
 
 def profile_base_tables(
-    spark: SparkSession, data_dir: str, database: str = churn.DATABASE
+    spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Summary statistics of the demographic and other_features tables."""
+    database = catalog.own_database(database)
     from churnlake.operators.profile import summary_stats
 
     ingest_customer_extract(spark, data_dir, database)
@@ -370,7 +376,7 @@ PROFILE_BASE_TABLES_SQL = (
 
 
 def ingest_customer_csv(
-    spark: SparkSession, csv_path: str, database: str = churn.DATABASE
+    spark: SparkSession, csv_path: str, database: str | None = None
 ) -> DataFrame:
     """Load a CSV export of the customer file into the base tables.
 
@@ -379,6 +385,7 @@ def ingest_customer_csv(
     allowing quoted values that span lines. The rest is
     :func:`ingest_customer_extract`'s work on those rows.
     """
+    database = catalog.own_database(database)
     from churnlake.sources.files import csv_scan
     from churnlake.sources.schemas import CUSTOMER_EXTRACT
 

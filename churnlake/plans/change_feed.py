@@ -27,7 +27,8 @@ from churnlake.plans.base_tables import (
     qualified,
 )
 from churnlake.functions.features import service_features
-from churnlake.sources.feature_store import get_feature_table, upsert
+from churnlake.sources import catalog
+from churnlake.sources.feature_store import get_feature_table, prefer_batch, upsert
 from churnlake.sources.files import read_table
 
 FEED = "service_changes"
@@ -72,13 +73,11 @@ def current_service_features(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`apply_service_changes`, without writing tables.
     """
     base = service_features(cleaned_customers(spark, data_dir).select(churn.KEY, *churn.SERVICE_COLUMNS))
-    batch = latest_feature_batch(spark, data_dir)
-    kept = base.join(batch.select(churn.KEY), churn.KEY, "left_anti")
-    return kept.unionByName(batch)
+    return prefer_batch(base, latest_feature_batch(spark, data_dir), [churn.KEY])
 
 
 def apply_service_changes(
-    spark: SparkSession, data_dir: str, database: str = churn.DATABASE
+    spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Merge every customer's current feed state into the ``service_features`` table.
 
@@ -86,6 +85,7 @@ def apply_service_changes(
     key. Running the merge again with the same feed changes nothing. The
     table keeps its primary key and description.
     """
+    database = catalog.own_database(database)
     build_service_feature_table(spark, data_dir, database)
     name = qualified(database, SERVICE_FEATURES)
     table = get_feature_table(spark, name)

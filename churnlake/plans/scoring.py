@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import churn
-from churnlake.operators import metrics
+from churnlake.operators import metrics, registry
+from churnlake.operators.bundle import ModelBundle, save_bundle
 from churnlake.operators.joins import left_lookup
 from churnlake.operators.model import FixedLogisticScorer
 from churnlake.operators.ranking import global_positions
-from churnlake.plans.base_tables import enriched_customers
+from churnlake.plans.base_tables import enriched_customers, training_set_spec
 from churnlake.plans.change_feed import current_service_features
+from churnlake.session import fresh_location
 from churnlake.sources.files import read_table
 
 GOLDEN = "golden_customers"
 REQUESTS = "score_requests"
+FIXED_REGISTRY = "fixed_scorer_registry.models"
 from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL
 from churnlake.plans.change_feed import CURRENT_SERVICE_FEATURES_SQL
 
@@ -182,11 +185,24 @@ def batch_accuracy(scored: DataFrame) -> float | None:
     return metrics.accuracy(scored, churn.LABEL, "prediction").collect()[0]["accuracy"]
 
 
-def validate_fixed_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acceptance gate with the fixed scorer as candidate: both accuracies must reach 0.8."""
+def validate_fixed_candidate(
+    spark: SparkSession, data_dir: str, registry_table: str = FIXED_REGISTRY
+) -> DataFrame:
+    """Acceptance gate with the fixed scorer as candidate: both accuracies must reach 0.8.
+
+    The scorer is saved and registered as a candidate, and promoted only if it passes.
+    """
     train_acc = accuracy_of_predictions(spark, data_dir).collect()[0]["accuracy"]
     batch_acc = batch_accuracy(score_golden_batch(spark, data_dir))
-    return gate_frame(spark, {"training_accuracy": train_acc, "batch_accuracy": batch_acc})
+    result = gate_frame(spark, {"training_accuracy": train_acc, "batch_accuracy": batch_acc})
+    path = fresh_location(spark, "models/fixed_scorer")
+    schema = enriched_customers(spark, data_dir).drop(churn.LABEL).schema
+    recorded = {"accuracy": train_acc}
+    save_bundle(spark, ModelBundle(fixed_scorer(), training_set_spec(), schema, None, recorded, {}), path)
+    version = registry.register(spark, registry_table, "fixed_scorer", path)
+    if all(r.passed for r in result.collect() if r.check == "overall"):
+        registry.promote(spark, registry_table, "fixed_scorer", version)
+    return result
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

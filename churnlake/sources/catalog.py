@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlake.session import fresh_location
+
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
@@ -21,12 +23,20 @@ def _check_name(name: str) -> str:
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create a database if it does not exist, optionally at a location."""
+    """Create a database if it does not exist.
+
+    Without a ``location`` its tables go to a new folder under the shared root, so
+    they never meet files that an earlier session or another job left behind.
+    """
     _check_name(name)
-    sql = f"CREATE DATABASE IF NOT EXISTS {name}"
-    if location:
-        sql += " LOCATION '" + location.replace("'", "\\'") + "'"
-    spark.sql(sql)
+    if not spark.catalog.databaseExists(name):
+        location = (location or fresh_location(spark, "databases")).replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+
+
+def own_database(name: str | None) -> str:
+    """``name``, or a database name that no other run uses."""
+    return name or f"churn_{uuid.uuid4().hex}"
 
 
 def drop_database(spark: SparkSession, name: str, cascade: bool = False) -> None:

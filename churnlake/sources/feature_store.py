@@ -145,6 +145,15 @@ def check_keys(df: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"batch rejected: NULL or repeated key {bad[0].asDict()}")
 
 
+def prefer_batch(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``batch`` and those of ``current`` whose key it lacks; each side is read once."""
+    rest = [c for c in current.columns if c not in keys]
+    old = current.select(*keys, F.struct(*rest).alias("_old"))
+    new = batch.select(*keys, F.struct(*rest).alias("_new"))
+    merged = old.join(new, list(keys), "full_outer").select(*keys, F.coalesce("_new", "_old").alias("_row"))
+    return merged.select(*keys, "_row.*").select(*current.columns)
+
+
 def upsert(
     spark: SparkSession,
     table: FeatureTable,
@@ -176,7 +185,7 @@ def upsert(
             current = current.join(touched, BUCKET_COLUMN, "left_semi")
         else:
             current = current.select(*target_cols)
-        merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        merged = prefer_batch(current, batch, keys)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     if table.key_buckets and BUCKET_COLUMN not in merged.columns:

@@ -218,3 +218,9 @@ def test_roc_auc_ties_count_half(spark):
     df = spark.createDataFrame([(1, 0.8), (0, 0.8), (1, 0.9), (0, 0.1)], "y int, p double")
     assert metrics.roc_auc(df, "y", "p") == pytest.approx(0.875)
     assert metrics.roc_auc(df.where("y = 1"), "y", "p") is None
+
+
+def test_final_newline_is_neither_number_nor_blank(spark):
+    df = spark.createDataFrame([("12.5\n",), ("12.5",), ("\n",), (" ",)], "x string")
+    rows = df.select(cleaning.parse_decimal("x"), cleaning.blank_text("x")).collect()
+    assert [tuple(r) for r in rows] == [(None, False), (12.5, False), (None, False), (None, True)]
