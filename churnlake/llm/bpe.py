@@ -57,8 +57,8 @@ class ByteBpe:
         order = np.argsort(keys, kind="stable")
         self.pair_keys, self.pair_ranks = np.append(keys[order], NO_PAIR), np.append(order, 0)
         self.merged = pairs[:, 2].astype(np.int32)
-        self.pre_tokens: dict[str, str] = {}
-        self.pieces: dict[str, str] = {}
+        #: Ids of pieces and of pre-tokens; most pieces are one pre-token.
+        self.known: dict[str, str] = {}
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of ids, or NO_PAIR."""
@@ -126,15 +126,15 @@ class ByteBpe:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces that were not seen before."""
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-            self.pre_tokens.clear()
-        cut = {p: PRE_TOKENS.findall(p) for p in pieces if p not in self.pieces}
-        new = list({w for words in cut.values() for w in words if w not in self.pre_tokens})
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        cut = {p: PRE_TOKENS.findall(p) for p in pieces if p not in self.known}
+        new = list({w for words in cut.values() for w in words if w not in self.known})
         for w, ids in zip(new, self.merge([w.encode() for w in new])):
-            self.pre_tokens[w] = ",".join(map(str, ids))
+            self.known[w] = ",".join(map(str, ids))
         for p, words in cut.items():
-            self.pieces[p] = ",".join([self.pre_tokens[w] for w in words])
+            if len(words) > 1:
+                self.known[p] = ",".join([self.known[w] for w in words])
 
     def _cut(self, text: str) -> list[str]:
         """Pieces whose pre-tokens, one after the other, are those of the text."""
@@ -154,7 +154,7 @@ class ByteBpe:
                 parts = self.added_pattern.split(parts[0])
             cut.append([([], self.added[p]) if p in self.added else (self._cut(p), "") for p in parts])
         self._learn({p for parts in cut for pieces, _ in parts for p in pieces})
-        known = self.pieces.__getitem__
+        known = self.known.__getitem__
         return [",".join([s for pieces, added in parts for s in (*map(known, pieces), added) if s]) for parts in cut]
 
     def decode(self, ids: str) -> str:
