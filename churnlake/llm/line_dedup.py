@@ -10,7 +10,7 @@ those emit variants. DataFrame functions do all the work.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.session import shared_root
@@ -21,46 +21,87 @@ MIN_WORDS = 5
 LINES = 1 << 31
 
 
-def without(words: Column, k: Column) -> Column:
-    """The words but for the k-th, counted from 1; all of them if k is 0."""
-    rest = F.slice(words, k + 1, F.greatest(F.size(words) - k, F.lit(0)))
-    return F.when(k == 0, words).otherwise(F.concat(F.slice(words, 1, F.greatest(k - 1, F.lit(0))), rest))
+def without(line: str, n: str, k: str) -> Column:
+    """The line of ``n`` words but for its ``k``-th, counted from 1; all of it if ``k`` is 0."""
+    before = f"if({k} > 1, substring_index({line}, ' ', {k} - 1), NULL)"
+    behind = f"if({k} < {n}, substring_index({line}, ' ', {k} - {n}), NULL)"
+    return F.expr(f"if({k} = 0, {line}, concat_ws(' ', {before}, {behind}))")
 
 
-def half_keys(words: Column) -> Column:
-    """Hashes of a line's first and last words, about half of them.
+def half_keys() -> Column:
+    """Hashes of the first and last words, about half of them, of a line ``content`` of ``n`` words.
 
     A line of 2k words takes k and k - 1 of them, one of 2k + 1 words takes k. Lines
     whose lengths differ by one at most then share a number, and one changed word
     leaves the first or the last so many alone.
     """
-    n = F.size(words)
-    sizes = F.array_distinct(F.array(F.floor(n / 2), F.floor((n - 1) / 2)).cast("array<int>"))
-    return F.flatten(
-        F.transform(
-            sizes,
-            lambda c: F.array(F.xxhash64(F.lit(1), F.slice(words, 1, c)), F.xxhash64(F.lit(2), F.slice(words, n - c + 1, c))),
-        )
-    )
+
+    def ends(size):
+        return f"xxhash64(1, substring_index(content, ' ', {size})), xxhash64(2, substring_index(content, ' ', -{size}))"
+
+    half, less = "int(n div 2)", "int(n div 2 - 1)"
+    return F.expr(f"if(n % 2 = 1, array({ends(half)}), array({ends(half)}, {ends(less)}))")
 
 
-def place_of(id: str, number: str) -> Column:
+def place_type(rows: DataFrame) -> str:
+    """A number type that holds the place of every line: 64 bits do for ids of up to 32."""
+    least, most = rows.agg(F.min("id"), F.max("id")).first()
+    return "bigint" if least is None or -(1 << 32) <= least and most < 1 << 32 else "decimal(30,0)"
+
+
+def place_of(kind: str) -> Column:
     """A line's place as one number: smaller means earlier. Spark combines its minimum in a hash table."""
-    return (F.col(id).cast("decimal(19,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col(number)).cast("decimal(30,0)")
+    id = F.col("id").cast("bigint" if kind == "bigint" else "decimal(19,0)")
+    lines = F.lit(LINES).cast("bigint" if kind == "bigint" else "decimal(10,0)")
+    return (id * lines + F.col("number")).cast(kind)
 
 
-def lines_of(rows: DataFrame) -> DataFrame:
-    """Each line of ``id``, ``text`` and ``numbers`` (all if NULL): its place, words, and two hashes that name it."""
-    return (
-        rows.select("id", "numbers", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-        .where("numbers IS NULL OR array_contains(numbers, number)")
-        .select(
-            place_of("id", "number").alias("place"),
-            F.xxhash64("content").alias("line"),
-            F.hash("content").alias("check"),
-            F.split("content", " ").alias("words"),
-        )
-        .where(F.size("words") >= MIN_WORDS)
+def number_at(place: str) -> Column:
+    return F.expr(f"int(pmod({place}, {LINES}))")
+
+
+def id_at(place: str) -> Column:
+    return F.expr(f"bigint(({place} - pmod({place}, {LINES})) / {LINES})")
+
+
+def lines_of(rows: DataFrame, kind: str) -> DataFrame:
+    """Each line of ``text``: its place, content, number of words, and two hashes that name it.
+
+    With a column ``numbers``, only the lines of those numbers.
+    """
+    lines = rows.select("*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+    if "numbers" in rows.columns:
+        lines = lines.where("array_contains(numbers, number)")
+    return lines.where(f"substring_index(content, ' ', {MIN_WORDS - 1}) <> content").select(
+        place_of(kind).alias("place"),
+        F.xxhash64("content").alias("line"),
+        F.hash("content").alias("check"),
+        "content",
+        F.expr("octet_length(content) - octet_length(replace(content, ' ')) + 1").alias("n"),
+    )
+
+
+def variants_of(lines: DataFrame) -> DataFrame:
+    """A hash of each line without each of its words in turn: ``place``, ``dropped`` (0: none) and ``variant``.
+
+    A variant's hash joins those of its words and their places in it. Running totals
+    give it for all words of a line at once, so that long lines cost no more per word.
+    """
+    line = Window.partitionBy("place", "line", "check")
+    so_far = line.orderBy("k")
+    words = lines.select("place", "line", "check", F.posexplode(F.split("content", " ")).alias("k", "word"))
+    hashed = words.withColumns({"here": F.expr("xxhash64(k, word)"), "moved": F.expr("xxhash64(k - 1, word)")})
+    totals = hashed.select(
+        "place",
+        "k",
+        F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here")).alias("before"),
+        F.bit_xor("moved").over(so_far).bitwiseXOR(F.bit_xor("moved").over(line)).alias("behind"),
+        F.bit_xor("here").over(line).alias("whole"),
+    )
+    without_k = F.expr("struct(k + 1 AS dropped, before ^ behind AS variant)")
+    whole = F.expr("struct(0 AS dropped, whole AS variant)")
+    return totals.select(
+        "place", F.inline(F.when(F.col("k") == 0, F.array(whole, without_k)).otherwise(F.array(without_k)))
     )
 
 
@@ -74,41 +115,35 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """
     shared_root(docs.sparkSession)
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
-    every = lines_of(rows.withColumn("numbers", F.lit(None).cast("array<int>")))
-    lines = every.select("place", "line", "check", half_keys(F.col("words")).alias("halves")).checkpoint()
-    first = lines.groupBy("line", "check").agg(F.min("place").alias("first"))
-
-    halves = lines.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
-    maybe = halves.join(shared.select("half"), "half").select("line").distinct()
-    wanted = (
-        first.join(maybe, "line")
-        .groupBy(F.expr(f"first div {LINES}").alias("id"))
-        .agg(F.collect_list(F.expr(f"int(first % {LINES})")).alias("numbers"))
+    kind = place_type(rows)
+    lines = lines_of(rows, kind)
+    distinct = (
+        lines.groupBy("line", "check", half_keys().alias("halves"))
+        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        .checkpoint()
     )
-    candidates = lines_of(rows.join(wanted, "id")).checkpoint()
 
-    dropped = F.explode(F.sequence(F.lit(0), F.size("words"))).alias("dropped")
-    variants = candidates.select("place", "words", dropped).select(
-        "place", "dropped", F.xxhash64(without(F.col("words"), F.col("dropped"))).alias("variant")
-    )
+    halves = distinct.select("line", "first", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
+    maybe = halves.join(shared.select("half"), "half").select("first").distinct()
+    wanted = maybe.groupBy(id_at("first").alias("id")).agg(F.collect_list(number_at("first")).alias("numbers"))
+    candidates = lines_of(rows.join(wanted, "id"), kind).dropDuplicates(["place", "line", "check"]).checkpoint()
+
+    # Few variants belong to several lines: all that follows handles those alone.
+    variants = variants_of(candidates)
+    ends = variants.groupBy("variant").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b")
+    variants = variants.join(ends.select("variant"), "variant").checkpoint()
     # Lines that lack the same word of one variant differ by a replacement; a whole
     # line differs from all variants equal to it by an insertion or deletion.
-    by_word = variants.groupBy("variant", "dropped").agg(F.min("place").alias("least"), F.count("*").alias("n"))
-    by_variant = (
-        by_word.groupBy("variant")
-        .agg(
-            F.min("least").alias("any"),
-            F.min_by("dropped", "least").alias("any_dropped"),
-            F.min(F.when(F.col("dropped") == 0, F.col("least"))).alias("whole"),
-            F.sum("n").alias("n"),
-        )
-        .where("n > 1")
-        .drop("n")
+    by_word = variants.groupBy("variant", "dropped").agg(F.min("place").alias("least"))
+    by_variant = by_word.groupBy("variant").agg(
+        F.min("least").alias("any"),
+        F.min_by("dropped", "least").alias("any_dropped"),
+        F.min(F.when(F.col("dropped") == 0, F.col("least"))).alias("whole"),
     )
     near = (
         variants.join(by_variant, "variant")
-        .join(by_word.where("n > 1").drop("n"), ["variant", "dropped"], "left")
+        .join(by_word, ["variant", "dropped"])
         .withColumn("earlier", F.when(F.col("dropped") == 0, F.col("any")).otherwise(F.least("least", "whole")))
         .where("earlier < place")
         .withColumn(
@@ -119,17 +154,23 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
         )
         .select("place", "dropped", "earlier", "earlier_dropped")
     )
-    texts = candidates.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words"))
-    same = without(F.col("words"), F.col("dropped")) == without(F.col("earlier_words"), F.col("earlier_dropped"))
+    texts = candidates.select(
+        F.col("place").alias("earlier"), F.col("content").alias("earlier_content"), F.col("n").alias("earlier_n")
+    )
+    same = without("content", "n", "dropped") == without("earlier_content", "earlier_n", "earlier_dropped")
     near = near.join(candidates, "place").join(texts, "earlier").where(same).select("line", "check").distinct()
 
-    verdict = first.join(near.withColumn("near", F.lit(True)), ["line", "check"], "left")
+    repeats = (
+        distinct.select("line", "check", "first", "copies")
+        .join(near.withColumn("near", F.lit(True)), ["line", "check"], "left")
+        .where("near OR copies > 1")
+    )
     return (
         lines.select("line", "check", "place")
-        .join(verdict, ["line", "check"])
+        .join(repeats, ["line", "check"])
         .where("near OR place > first")
-        .groupBy(F.expr(f"place div {LINES}").alias(id))
-        .agg(F.sort_array(F.collect_list(F.expr(f"int(place % {LINES})"))).alias("numbers"))
+        .groupBy(id_at("place").alias(id))
+        .agg(F.sort_array(F.collect_list(number_at("place"))).alias("numbers"))
     )
 
 
