@@ -26,6 +26,8 @@ PRE_TOKENS = regex.compile(
 #: A space inside a run of white space: cutting there would split a pre-token.
 INNER_SPACE = regex.compile(r"\s (?:\s|$)")
 CACHED_PIECES = 600_000
+#: Text taken at a time. Its pieces, ids and decoded copy are in memory together.
+BLOCK_BYTES = 1_000_000
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -192,5 +194,5 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str =
             "decoded": [coder.decode(x) for x in ids],
         }
 
-    return map_blocks(kept, per_block, schema, text)
+    return map_blocks(kept, per_block, schema, text, BLOCK_BYTES)
 

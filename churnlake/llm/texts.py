@@ -57,6 +57,8 @@ def map_blocks(
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
         finally:
             gc.enable()
+            gc.collect()
+            pa.default_memory_pool().release_unused()  # the worker process waits for other tasks
 
     return docs.mapInArrow(run, schema)
 
