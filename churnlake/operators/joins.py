@@ -86,7 +86,7 @@ def left_lookup(
 
 @dataclass(frozen=True)
 class TrainingSetSpec:
-    """Recipe of a training set: lookups, label and excluded columns.
+    """Recipe of a training set: lookups, label, excluded columns and base table.
 
     The recipe is small and serialisable, so a saved model can carry it and
     scoring can replay the same lookups on new keys.
@@ -95,6 +95,7 @@ class TrainingSetSpec:
     lookups: tuple[Lookup, ...]
     label: str | None = None
     exclude: tuple[str, ...] = field(default_factory=tuple)
+    base: str | None = None
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
@@ -110,7 +111,7 @@ class TrainingSetSpec:
             )
             for lk in raw["lookups"]
         )
-        return TrainingSetSpec(lookups, raw["label"], tuple(raw["exclude"]))
+        return TrainingSetSpec(lookups, raw["label"], tuple(raw["exclude"]), raw.get("base"))
 
     def load_df(self, spark: SparkSession, base: DataFrame, keep_keys: bool = False) -> DataFrame:
         """Apply the lookups to ``base``, then drop the excluded columns."""

@@ -202,6 +202,7 @@ def training_set_spec(database: str = churn.DATABASE) -> TrainingSetSpec:
         lookups=(Lookup(qualified(database, SERVICE_FEATURES), (churn.KEY,)),),
         label=churn.LABEL,
         exclude=(churn.KEY,),
+        base=qualified(database, DEMOGRAPHIC),
     )
 
 

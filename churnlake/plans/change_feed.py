@@ -332,7 +332,7 @@ SELECT {', '.join(_FEED_COLUMNS)} FROM (
 """
 
 
-def _featurized_sql(source: str, leading: str) -> str:
+def featurized_sql(source: str, leading: str) -> str:
     return f"""
 SELECT {leading},
   tenure, PhoneService = 'Yes' AS PhoneService, MultipleLines, InternetService,
@@ -354,12 +354,12 @@ FROM {source}
 """
 
 
-SERVICE_FEATURES_OF_CHANGES_SQL = _featurized_sql(
+SERVICE_FEATURES_OF_CHANGES_SQL = featurized_sql(
     "(SELECT DISTINCT * EXCLUDE (received_at) FROM service_changes)",
     "change_id, customerID, changed_at",
 )
 
-LATEST_FEATURES_SQL = _featurized_sql(f"({LATEST_SERVICE_STATE_SQL})", "customerID")
+LATEST_FEATURES_SQL = featurized_sql(f"({LATEST_SERVICE_STATE_SQL})", "customerID")
 
 
 def _current_features_sql(export_features_sql: str) -> str:

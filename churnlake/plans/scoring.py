@@ -11,23 +11,26 @@ from __future__ import annotations
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlake import churn
 from churnlake.operators import metrics, registry
-from churnlake.operators.bundle import ModelBundle, save_bundle
+from churnlake.operators.bundle import ModelBundle, load_bundle, save_bundle
 from churnlake.operators.joins import left_lookup
 from churnlake.operators.model import FixedLogisticScorer
 from churnlake.operators.ranking import global_positions
 from churnlake.plans.base_tables import enriched_customers, training_set_spec
-from churnlake.plans.change_feed import current_service_features
+from churnlake.plans.change_feed import apply_service_changes, current_service_features
 from churnlake.session import fresh_location
+from churnlake.sources import catalog
 from churnlake.sources.files import read_table
 
 GOLDEN = "golden_customers"
 REQUESTS = "score_requests"
 FIXED_REGISTRY = "fixed_scorer_registry.models"
-from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL
+from churnlake.plans.base_tables import CLEANED_CUSTOMERS_SQL, ENRICHED_CUSTOMERS_SQL
 from churnlake.plans.change_feed import CURRENT_SERVICE_FEATURES_SQL
 
 
@@ -177,6 +180,41 @@ def top_risk_customers(spark: SparkSession, data_dir: str, n: int = 100) -> Data
     return rows.select(F.row_number().over(w).cast("int").alias("rank"), "*")
 
 
+SCORES = T.StructType([T.StructField("probability", T.DoubleType()), T.StructField("prediction", T.IntegerType())])
+
+
+def score_from_bundle(spark: SparkSession, path: str, customers: DataFrame) -> DataFrame:
+    """Score ``customers`` with the model saved at ``path``, which names the features to look up.
+
+    Customers without features stay, with NULL scores. Without a model at ``path`` no
+    rows come back.
+    """
+    try:
+        bundle = load_bundle(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        scores = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCORES]
+        return customers.select(churn.KEY, churn.LABEL, *scores).limit(0)
+    spec = bundle.spec
+    scored = bundle.model.transform(spec.load_df(spark, customers, keep_keys=True))
+    return scored.select(*spec.key_columns(), spec.label, *bundle.output_schema.names)
+
+
+def score_customers_from_saved_model(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Save the fixed scorer with its recipe, then score all customers from its address in a new session."""
+    database = catalog.own_database(database)
+    apply_service_changes(spark, data_dir, database)
+    spec = training_set_spec(database)
+    inputs = spec.load_df(spark, spark.table(spec.base)).drop(spec.label).schema
+    path = fresh_location(spark, "models/fixed_scorer")
+    save_bundle(spark, ModelBundle(fixed_scorer(), spec, inputs, SCORES), path)
+    later = spark.newSession()
+    return score_from_bundle(later, path, later.table(spec.base))
+
+
 def gate_frame(spark: SparkSession, checks: dict, threshold: float = churn.ACCURACY_THRESHOLD) -> DataFrame:
     return spark.createDataFrame(metrics.accuracy_gate(checks, threshold), metrics.GATE_SCHEMA)
 
@@ -274,6 +312,13 @@ SELECT customerID, Churn, p AS probability, CAST(p > 0.5 AS INTEGER) AS predicti
 FROM (SELECT *, {FIXED_PROBABILITY_SQL} AS p FROM joined)
 """
 
+SCORE_CUSTOMERS_SQL = f"""
+SELECT customerID, Churn, p AS probability, CAST(p > 0.5 AS INTEGER) AS prediction
+FROM (SELECT *, {FIXED_PROBABILITY_SQL} AS p FROM (
+  SELECT c.customerID, c.Churn, f.* EXCLUDE (customerID)
+  FROM ({CLEANED_CUSTOMERS_SQL}) c LEFT JOIN ({CURRENT_SERVICE_FEATURES_SQL}) f USING (customerID)))
+"""
+
 CONFUSION_COUNTS_SQL = f"""
 SELECT Churn AS label, prediction, count(*)::BIGINT AS rows
 FROM ({SCORE_GOLDEN_BATCH_SQL}) GROUP BY ALL

@@ -74,9 +74,18 @@ SCORE_REQUESTS = T.StructType(
     ]
 )
 
+REQUEST_DELIVERIES = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "customer_extract": CUSTOMER_EXTRACT,
     "service_changes": SERVICE_CHANGES,
     "golden_customers": GOLDEN_CUSTOMERS,
     "score_requests": SCORE_REQUESTS,
+    "request_deliveries": REQUEST_DELIVERIES,
 }

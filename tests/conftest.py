@@ -12,7 +12,7 @@ import pytest
 
 from churnlake.session import local_session
 
-RAW_TABLES = ["customer_extract", "service_changes", "golden_customers", "score_requests"]
+RAW_TABLES = ["customer_extract", "service_changes", "golden_customers", "score_requests", "request_deliveries"]
 
 
 def data_root() -> str:
