@@ -1,6 +1,7 @@
 """Removing lines that repeat an earlier line, exactly or but for one word.
 
-Two lines are near if replacing, inserting or deleting one word turns one into the
+Exact repeats go whatever their length, and so do those of scripts without spaces.
+Two longer lines are near if replacing, inserting or deleting one word turns one into the
 other. Then a deletion makes them equal: each line emits what is left without each
 of its words, and itself. Equal variants find the earliest line by a minimum, which
 is combined before the shuffle, so a line that a third of all documents carry stays
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 from churnlake.session import shared_root
 
-#: Lines with fewer words are too short to tell repeats from chance, and stay.
+#: In lines with fewer words one changed word is too much of the line: only exact repeats of them go.
 MIN_WORDS = 5
+#: Lines of nothing but these are blank. They separate paragraphs, and stay.
+BLANKS = " \t\x0b\x0c\r"
 #: More lines than a text can have.
 LINES = 1 << 31
 
@@ -33,14 +36,15 @@ def half_keys() -> Column:
 
     A line of 2k words takes k and k - 1 of them, one of 2k + 1 words takes k. Lines
     whose lengths differ by one at most then share a number, and one changed word
-    leaves the first or the last so many alone.
+    leaves the first or the last so many alone. Lines under ``MIN_WORDS`` have none.
     """
 
     def ends(size):
         return f"xxhash64(1, substring_index(content, ' ', {size})), xxhash64(2, substring_index(content, ' ', -{size}))"
 
     half, less = "int(n div 2)", "int(n div 2 - 1)"
-    return F.expr(f"if(n % 2 = 1, array({ends(half)}), array({ends(half)}, {ends(less)}))")
+    keys = F.expr(f"if(n % 2 = 1, array({ends(half)}), array({ends(half)}, {ends(less)}))")
+    return F.when(F.col("n") >= MIN_WORDS, keys).otherwise(F.array().cast("array<bigint>"))
 
 
 def place_type(rows: DataFrame) -> str:
@@ -65,14 +69,14 @@ def id_at(place: str) -> Column:
 
 
 def lines_of(rows: DataFrame, kind: str) -> DataFrame:
-    """Each line of ``text``: its place, content, number of words, and two hashes that name it.
+    """Each line of ``text`` that isn't blank: its place, content, number of words, and two hashes that name it.
 
     With a column ``numbers``, only the lines of those numbers.
     """
     lines = rows.select("*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
     if "numbers" in rows.columns:
         lines = lines.where("array_contains(numbers, number)")
-    return lines.where(f"substring_index(content, ' ', {MIN_WORDS - 1}) <> content").select(
+    return lines.where(F.ltrim("content", F.lit(BLANKS)) != "").select(
         place_of(kind).alias("place"),
         F.xxhash64("content").alias("line"),
         F.hash("content").alias("check"),
@@ -110,7 +114,8 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 
     Lines end at ``\\n`` and have words between single spaces. Earlier means a smaller
     id, or the same id and a smaller line number. A line goes if any earlier line is
-    equal or near, whether or not that one stays. Documents without such lines, and
+    equal or, from ``MIN_WORDS`` words on, near, whether or not that one stays. Blank
+    lines are no repeats. Documents without such lines, and
     rows with a NULL id or text, are absent.
     """
     shared_root(docs.sparkSession)

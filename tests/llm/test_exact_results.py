@@ -102,11 +102,12 @@ def test_repeated_lines_are_removed(docs):
     for doc, text in sorted(texts_of(docs).items()):
         kept = []
         for line in text.split("\n"):
-            words = line.split(" ")
-            if len(words) < line_dedup.MIN_WORDS:
+            if not WORD.search(line):
                 kept.append(line)
                 continue
-            if not any(near(words, other) for other in earlier):
+            words = line.split(" ")
+            least = line_dedup.MIN_WORDS
+            if not any(words == other or min(len(words), len(other)) >= least and near(words, other) for other in earlier):
                 kept.append(line)
             earlier.append(words)
         want[doc] = "\n".join(kept)
@@ -115,6 +116,13 @@ def test_repeated_lines_are_removed(docs):
     assert {r.doc_id: r.text or "" for r in clean.select("doc_id", "text").collect()} == want
 
 
+def test_short_lines_and_lines_without_spaces_are_removed(spark):
+    """Exact repeats go at any length; short lines that differ by a word, and blank ones, stay."""
+    rows = [(1, "Read more\n\n这是一个没有空格的很长的句子\r\n \t"), (2, "Read more\n\nRead less\n这是一个没有空格的很长的句子\r\n \t\nRead more")]
+    clean = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in clean} == {1: rows[0][1], 2: "\nRead less\n \t"}
+
+
 def test_known_secrets(docs, spark):
     """Spans of the fixed patterns; the credentials added to the documents are made up."""
     made = ["token = 'abcdef'", "\x01 é API_KEY: sécret password:abc=12 secret=x1 token=abcdefg", "AKIA" + "Q1" * 10 + "AKIAX", "0" * 23 + "g" + "ab" * 13]
