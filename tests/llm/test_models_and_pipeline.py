@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import collections
+import math
 import os
+import random
+import re
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,12 +37,68 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in language.predict_language(docs, None).collect()} == {"und"}
 
 
-def test_kneser_ney_probabilities_add_up():
-    draw = np.random.default_rng(0)
-    counts = np.zeros(kneser_ney.SIZE**kneser_ney.ORDER, np.int64)
-    np.add.at(counts, draw.integers(0, 500, 4000) ** 2 % len(counts), 1)
-    p = np.exp(kneser_ney.log_probabilities(counts).reshape(-1, kneser_ney.SIZE).astype(float))
-    assert np.allclose(p.sum(axis=1), 1, atol=1e-4)
+def test_perplexity_equals_a_count_in_memory(spark):
+    """All trusted texts but each one's own n-grams count; the texts are made up of random words."""
+    draw = random.Random(2)
+    texts = {k: " ".join(draw.choices("abcdefgh", range(8, 0, -1), k=draw.randint(1, 30))) for k in range(40)}
+    texts |= {40: "a b z z a", 41: "一二a", 42: "二一 b"}
+    trusted = [k for k in texts if k % 2]
+    words = {k: ["<", "<", *re.findall("[a-z]|[一二]", t), ">"] for k, t in texts.items()}
+    counts, owners = [collections.Counter() for _ in range(4)], collections.defaultdict(set)
+    for k in trusted:
+        for at in range(2, len(words[k])):
+            counts[3][tuple(words[k][at - 2 : at + 1])] += 1
+        for at in range(1, len(words[k])):
+            for size in (1, 2, 3):
+                owners[tuple(words[k][max(0, at - size + 1) : at + 1])].add(k)
+    for size in (2, 1):
+        counts[size].update(gram[1:] for gram in counts[size + 1])
+    cut = [None]
+    for size in (1, 2, 3):
+        n1, n2, n3, n4 = (max(1, sum(n == k for n in counts[size].values())) for k in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        found = 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3
+        cut.append([min(max(0.1, x), k + 0.9) for k, x in enumerate(found)])
+    after = collections.defaultdict(list)
+    for size in (1, 2, 3):
+        for gram, n in counts[size].items():
+            after[gram[:-1]].append((n, cut[size][min(n, 3) - 1]))
+
+    def chance(gram):
+        if gram == ():
+            return 1 / (len(counts[1]) + 1)
+        own, context = counts[len(gram)][gram], gram[:-1]
+        if context not in after:
+            return chance(gram[1:])
+        total = sum(n for n, _ in after[context])
+        seen = own - cut[len(gram)][min(own, 3) - 1] if own else 0
+        return seen / total + sum(d for _, d in after[context]) / total * chance(gram[1:])
+
+    for context in after:
+        assert abs(sum(chance((*context, w)) for (w,) in counts[1]) + chance((*context, "?")) - 1) < 1e-9
+    docs = spark.createDataFrame([(k, t, "en") for k, t in texts.items()], "doc_id bigint, text string, lang string")
+    found = kneser_ney.score_documents(docs, docs.where("doc_id % 2 = 1")).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own = words[r.doc_id]
+        grams = [tuple(own[at - 2 : at + 1]) for at in range(2, len(own))]
+        if any(owners[g[k:]] == {r.doc_id} for g in grams for k in range(3)):
+            continue
+        want = math.exp(-sum(math.log(chance(g)) for g in grams) / len(grams))
+        assert math.isclose(r.perplexity, want, rel_tol=1e-5)
+
+
+def test_words_in_senseless_order_are_rejected(spark):
+    """Made-up texts of one grammar pass; the same words in any order fail."""
+    draw = random.Random(4)
+    parts = [["the", "a", "один"], ["old", "small", "новый"], ["dog", "bird", "дом"], ["sees", "likes", "знает"]]
+    good = {k: [draw.choice(parts[at % 4]) for at in range(60)] for k in range(300)}
+    mixed = {1000 + k: draw.sample(words, len(words)) for k, words in good.items() if k < 50}
+    rows = [(k, " ".join(words), "en") for k, words in (good | mixed).items()]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {r.doc_id for r in kneser_ney.score_documents(docs, docs.where("doc_id < 200")).collect() if r.kept}
+    assert len(kept & set(range(200, 300))) >= 95
+    assert not kept & set(mixed)
 
 
 @pytest.mark.parametrize("judge", ["perplexity", "rules"])
