@@ -8,7 +8,9 @@ FM-index over its stretches, finds each window by backward search, and reads the
 smallest document from the range of suffixes.
 
 Within a block equal stretches are sent once, so a passage that a third of all
-documents share reaches its shard once per block.
+documents share reaches its shard once per block. Where many different stretches
+have one anchor, as around a common phrase, each of their windows is filed by its own
+hash instead, so that they spread over all shards and equal ones still meet.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from churnlake.llm.texts import BlockWords, column_bytes, covered, mix, window_h
 WINDOW = 13
 ANCHOR = 4
 BLOCK_BYTES = 8_000_000
+#: Stretches with one anchor, over all documents, that may share a shard.
+HOT_STRETCHES = 20_000
 #: Bytes of a word's hash that stand for it in a shard.
 SYMBOL_BYTES = 5
 
@@ -51,6 +55,20 @@ class Stretches:
         self.anchor, self.doc, self.start = anchor[first], doc[first], self.at[first]
         self.count = np.diff(np.append(first, len(anchor)))
 
+    def keep(self, kept: np.ndarray) -> None:
+        self.anchor, self.doc, self.start, self.count = (x[kept] for x in (self.anchor, self.doc, self.start, self.count))
+
+    def split(self, hot: np.ndarray) -> None:
+        """Cut stretches with an anchor in ``hot`` into single windows, each filed under its own hash."""
+        single = np.isin(self.anchor, hot)
+        pieces = np.where(single, self.count, 1)
+        step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        self.keep(np.repeat(np.arange(len(pieces)), pieces))
+        single = np.repeat(single, pieces)
+        self.start = self.start + step
+        self.count = np.where(single, 1, self.count)
+        self.anchor[single] = self.windows[self.start[single]]
+
 
 def shard_of(anchor: np.ndarray, shards: int) -> np.ndarray:
     return (mix(anchor) % np.uint64(shards)).astype(np.int64)
@@ -112,7 +130,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     """
     rows = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // BLOCK_BYTES
+    parts, most_stretches = 1 + size // BLOCK_BYTES, HOT_STRETCHES
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
 
     def stretches(block: pa.Table) -> tuple[Stretches, np.ndarray]:
@@ -121,18 +139,24 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     def file_anchors(block: pa.Table) -> pa.Table:
         s, _ = stretches(block)
         s.file(window)
-        anchors = np.unique(s.anchor)
-        out = [(k, longs(anchors[at].view(np.int64))) for k, at in by_shard(shard_of(anchors, parts))]
+        anchors, n = np.unique(s.anchor, return_counts=True)
+        out = [(k, longs(anchors[at].view(np.int64)), longs(n[at])) for k, at in by_shard(shard_of(anchors, parts))]
         return pa.table(
-            {"shard": pa.array([k for k, _ in out], pa.int32()), "block": pa.array([block["block"][0].as_py()] * len(out), pa.int32()), "anchors": pa.array([a for _, a in out], pa.binary())}
+            {
+                "shard": pa.array([k for k, _, _ in out], pa.int32()),
+                "block": pa.array([block["block"][0].as_py()] * len(out), pa.int32()),
+                "anchors": pa.array([a for _, a, _ in out], pa.binary()),
+                "stretches": pa.array([n for _, _, n in out], pa.binary()),
+            }
         )
 
     def common_anchors(shard: pa.Table) -> pa.Table:
         own = [np.frombuffer(a, "<i8") for a in shard["anchors"].to_pylist()]
-        anchors, n = np.unique(np.concatenate(own), return_counts=True)
-        common = anchors[n > 1]
-        found = [longs(a[np.isin(a, common, assume_unique=True)]) for a in own]
-        return pa.table({"block": shard["block"], "anchors": pa.array(found, pa.binary())})
+        anchors, same, n = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+        stretches = np.bincount(same, np.frombuffer(b"".join(shard["stretches"].to_pylist()), "<i8"), len(anchors))
+        common, hot = anchors[n > 1], anchors[(n > 1) & (stretches > most_stretches)]
+        found = {name: [longs(a[np.isin(a, some, assume_unique=True)]) for a in own] for name, some in (("anchors", common), ("hot", hot))}
+        return pa.table({"block": shard["block"], **{name: pa.array(a, pa.binary()) for name, a in found.items()}})
 
     def send_stretches(block: pa.Table, common: pa.Table) -> pa.Table:
         out = {"shard": [], "block": [], "symbols": [], "sizes": [], "least": [], "most": []}
@@ -143,7 +167,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
             _, which = np.unique(s.anchor, return_inverse=True)
             owners = np.unique(np.stack([which, s.doc]), axis=1)[0]
             kept = (np.bincount(owners)[which] > 1) | np.isin(s.anchor.view(np.int64), elsewhere) if len(which) else which > 0
-            anchor, doc, start, count = s.anchor[kept], s.doc[kept], s.start[kept], s.count[kept]
+            s.keep(kept)
+            s.split(np.frombuffer(b"".join(common["hot"].to_pylist()), "<u8"))
+            anchor, doc, start, count = s.anchor, s.doc, s.start, s.count
             # Equal stretches go once, with the least and greatest id that have them.
             offset = np.cumsum(count) - count
             place = np.arange(count.sum()) - np.repeat(offset, count)
@@ -209,8 +235,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
         )
 
     blocks = rows.groupBy("block")
-    filed = blocks.applyInArrow(file_anchors, "shard int, block int, anchors binary")
-    common = filed.groupBy("shard").applyInArrow(common_anchors, "block int, anchors binary")
+    filed = blocks.applyInArrow(file_anchors, "shard int, block int, anchors binary, stretches binary")
+    common = filed.groupBy("shard").applyInArrow(common_anchors, "block int, anchors binary, hot binary")
     sent = blocks.cogroup(common.groupBy("block")).applyInArrow(
         send_stretches, "shard int, block int, symbols binary, sizes binary, least binary, most binary"
     )

@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -72,6 +73,29 @@ def test_repeats_across_many_blocks(spark, monkeypatch):
     test_repeats_are_removed(spark.createDataFrame(odd_rows(), SCHEMA))
 
 
+def test_repeats_around_common_phrases(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "HOT_STRETCHES", 1)
+    test_repeats_across_many_blocks(spark, monkeypatch)
+
+
+def test_a_common_phrase_spreads_over_shards():
+    """Stretches around one phrase go to many shards, equal windows to the same one."""
+    draw = random.Random(6)
+    texts = [" ".join([*(f"a{draw.random()}" for _ in range(12)), "all rights are reserved", *(f"b{draw.random()}" for _ in range(12))]) for _ in range(500)]
+    s = substring_dedup.Stretches([t.encode() for t in texts * 2], 5)
+    s.file(5)
+    anchors, n = np.unique(s.anchor, return_counts=True)
+    hot = anchors[n > 2]
+    assert len(hot) == 1
+    s.keep(s.anchor == hot[0])
+    windows = s.count.sum()
+    s.split(hot)
+    shard = substring_dedup.shard_of(s.anchor, 10)
+    assert len(s.count) == windows and set(s.count) == {1}
+    assert np.bincount(shard).max() < windows / 5
+    assert len(set(zip(s.windows[s.start], shard))) == len(set(s.windows[s.start]))
+
+
 def test_text_counts_and_fixed_rules(docs):
     want = {}
     for doc, text in texts_of(docs).items():
