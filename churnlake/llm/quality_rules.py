@@ -26,7 +26,8 @@ COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigin
 #: Share of a group's texts that the estimate rests on.
 CORE = 0.75
 STEPS = 4
-#: Groups with fewer texts are pooled by language; a pool that stays smaller rejects nothing.
+#: Texts of smaller groups are judged among all texts of their language, those of smaller
+#: languages among all texts. Fewer texts in all have no estimate.
 MIN_GROUP = 60
 #: Texts of a normally distributed group that lie beyond the limit.
 REJECTED_SHARE = 1e-6
@@ -149,7 +150,7 @@ def judge_quality(
     than ``REPEAT_PERCENT`` percent of them in runs of five that recur in the text.
     A NULL text has no words. NULL is a language and a source like any other.
     ``distance`` is relative to the limit: above 1 a text is rejected; NULL where
-    the group is too small for an estimate.
+    there are too few texts in all for an estimate.
     """
     shared_root(docs.sparkSession)
     rows = docs.select(
@@ -173,13 +174,16 @@ def judge_quality(
     counted = map_blocks(rows, per_block, schema, "text").withColumn("base_failed", F.expr(failed))
     counted = counted.withColumn("x", F.when(F.col("n_words") > 0, F.array(*[share[v] for v in VECTOR]))).checkpoint()
 
-    name = F.to_json(F.struct("lang", "source"))
-    pool = F.to_json(F.struct("lang"))
-    sizes = counted.where("x IS NOT NULL").groupBy(name.alias("own")).count()
-    grouped = counted.withColumn("own", name).join(sizes, "own", "left")
-    grouped = grouped.withColumn("group", F.when(F.col("count") >= MIN_GROUP, F.col("own")).otherwise(pool))
-    grouped = grouped.drop("own", "count").checkpoint()
-    vectors = grouped.where("x IS NOT NULL").select("group", "x")
+    name = F.concat(F.lit("source "), F.to_json(F.struct("lang", "source")))
+    pool = F.concat(F.lit("language "), F.to_json(F.struct("lang")))
+    sizes = counted.where("x IS NOT NULL").groupBy(name.alias("own"), pool.alias("pool")).count()
+    pools = sizes.groupBy("pool").agg(F.sum("count").alias("pooled"))
+    group = F.when(F.col("count") >= MIN_GROUP, F.col("own")).when(F.col("pooled") >= MIN_GROUP, F.col("pool")).otherwise("all")
+    groups = sizes.join(pools, "pool").select("own", group.alias("group")).checkpoint()
+    grouped = counted.withColumn("own", name).join(groups, "own", "left").drop("own").checkpoint()
+    # A text counts in each group that judges some text and that it belongs to.
+    members = grouped.where("x IS NOT NULL").select(F.explode(F.array(name, pool, F.lit("all"))).alias("group"), "x")
+    vectors = members.join(groups.select("group").distinct(), "group", "left_semi")
     enough = vectors.groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group")
     found = core_estimates(vectors.join(enough, "group", "left_semi"))
     # An estimate from the closest texts is too narrow, by as much as the median

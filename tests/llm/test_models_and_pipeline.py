@@ -112,6 +112,20 @@ def test_quality_verdicts_follow_labels(spark, judge):
     assert kept[0] < 0.5
 
 
+def test_outliers_of_small_groups_are_rejected(spark):
+    """Made-up texts: one full of marks in a small source, one in a small language."""
+    draw = random.Random(7)
+
+    def text(mark=""):
+        return " ".join(mark + "".join(draw.choices("abcdefgh", k=draw.randint(3, 8))) for _ in range(80))
+
+    rows = [(k, text(), "en", "large") for k in range(200)]
+    rows += [(200, text(), "en", "small"), (201, text("#$%&|<>" * 3), "en", "small"), (202, text(), "fr", "s"), (203, text("#$%&|<>" * 3), "fr", "s")]
+    found = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    kept = {r.doc_id: r.kept for r in found.where("doc_id >= 200").collect()}
+    assert kept == {200: True, 201: False, 202: True, 203: False}
+
+
 def test_quality_models_take_odd_rows(spark):
     docs = spark.createDataFrame(odd_rows(), SCHEMA)
     for rows in (docs, docs.where("false")):
