@@ -71,10 +71,10 @@ class Phrases:
 
 
 def benchmark_blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[Row]]:
-    """The items in blocks of bounded size, each small enough to be sent to every task."""
+    """The items in blocks of bounded size, each small enough to be sent to every task; one block at least."""
     rows = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("text IS NOT NULL")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = -(-size // BENCHMARK_BYTES)
+    n = max(1, -(-size // BENCHMARK_BYTES))
     for k in range(n):
         yield rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k).collect()
 

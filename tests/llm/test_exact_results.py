@@ -257,6 +257,14 @@ def test_benchmark_passages_are_found(docs, spark, monkeypatch):
         assert hit or (r.text or "") == texts[r.doc_id]
 
 
+@pytest.mark.parametrize("items", [[], [(1, None), (2, "")]])
+def test_words_are_counted_without_a_benchmark(spark, items):
+    docs = spark.createDataFrame([(1, "one two, three"), (2, None)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = decontamination.find_benchmark(docs, benchmark).collect()
+    assert {r.doc_id: (r.n_words, r.hit_spans, r.hit_items) for r in rows} == {1: (3, [], []), 2: (0, [], [])}
+
+
 def test_bpe_equals_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
 
