@@ -16,17 +16,21 @@ from churnlake.session import shared_root
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGNED_LENGTH = 6
 PATTERNS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}"}
-#: Tokens that are tested for randomness: 20 characters or more, letters and digits among them.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: Tokens that are tested for randomness: all of 20 characters or more.
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Encodings from narrow to wide: what all characters match, and the alphabet in order.
 ENCODINGS = [
+    ("^[0-9]+$", DIGITS),
     ("^([0-9a-f]+|[0-9A-F]+)$", DIGITS + "abcdef"),
+    ("^[a-z]+$", LOWER),
     ("^[A-Z2-7]+$", UPPER + "234567"),
     ("^[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
     ("^[A-Za-z0-9_-]+$", UPPER + LOWER + DIGITS + "-_"),
     ("", UPPER + LOWER + DIGITS + "+/"),
 ]
+#: Encodings so narrow that ordinary text hardly keeps to their characters.
+NARROW = 2
 #: Chance that two letters of ordinary text are equal, and that a letter is one of a-f.
 COINCIDENCE, HEX_LETTERS = 0.065, 0.32
 #: Tokens that fail a test of randomness at this level are no secrets.
@@ -107,7 +111,7 @@ def randomness(token: Column, alphabet: str, narrow: bool) -> Column:
 def tested(token: Column) -> Column:
     out = None
     for k, (form, alphabet) in enumerate(ENCODINGS):
-        result = randomness(token, alphabet, k == 0)
+        result = randomness(token, alphabet, k < NARROW)
         out = F.when(token.rlike(form), result) if out is None else out.when(token.rlike(form), result)
     return out
 

@@ -176,6 +176,19 @@ def test_random_tokens_are_told_from_words(spark):
     assert not hit - set(range(50))
 
 
+def test_random_tokens_of_letters_or_digits_alone(spark):
+    """Keys without digits or without letters are reported, long words are not; all are made up."""
+    draw = random.Random(8)
+    keys = ["".join(draw.choices(secrets.UPPER + secrets.LOWER, k=40)) for _ in range(40)]
+    keys += ["".join(draw.choices(secrets.DIGITS, k=22)) for _ in range(40)]
+    words = ["theinternationalisationofthesettlement", "see-the-release-notes-of-this-version-for-more", "-" * 30]
+    rows = [(k, f"use {t} here") for k, t in enumerate(keys + words * 20)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    hit = {r.doc_id for r in found if r.random}
+    assert len(hit & set(range(40))) >= 36 and len(hit & set(range(40, 80))) >= 36
+    assert not hit - set(range(80))
+
+
 def test_fingerprints_and_groups(docs):
     prints = {}
     for doc, text in texts_of(docs).items():
