@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.llm import (
@@ -10,13 +10,17 @@ from churnlake.llm import (
     decontamination,
     kneser_ney,
     language,
+    lexical_search,
     line_dedup,
+    mixing,
+    periodic_runs,
     quality_rules,
     secrets,
     simhash,
     substring_dedup,
     token_counts,
 )
+from churnlake.session import fresh_location
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -108,3 +112,41 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix takes that has half as many words again as all documents.
+
+    Sources in order weigh 3, 1 and 2 in turn, and no text is taken more than twice.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
+    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, (3, 1, 2))), number % 3 + 1).alias("weight"))
+    drawn = mixing.draw_mix(docs, weights, repeats=1.5, most=2)
+    taken = F.aggregate("draws", F.lit(0).cast("bigint"), lambda n, d: n + d["words"])
+    return drawn.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.col("draws.shard").alias("shards"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents whose words best match each benchmark item, from an index of all documents."""
+    place = fresh_location(spark, "lexical_index")
+    lexical_search.build_index(read(spark, data_dir, "documents")).write.parquet(place)
+    return lexical_search.search_index(spark.read.parquet(place), read(spark, data_dir, "benchmark"))
+
+
+def find_repeated_runs(docs: DataFrame) -> DataFrame:
+    """Where the words of each document repeat in a row: its longest such run, and digests of all and of what is left."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.array_max(F.expr("transform(runs, r -> struct(r.length, -r.start AS start, -r.period AS period))"))
+    length, period = longest["length"], -longest["period"]
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-longest["start"]).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
