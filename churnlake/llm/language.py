@@ -8,6 +8,7 @@ temperature is chosen on sampled texts the fit has not seen.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,8 @@ LONGEST_GRAM = 3
 #: Labelled texts drawn for the fit, per language (expected number).
 SAMPLE_PER_LANGUAGE = 400
 BLOCK_BYTES = 2_000_000
-#: Whether each character of the basic plane is a letter; others are taken as letters.
-LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x10000)), bool, 0x10000)
+#: Whether each character is a letter.
+LETTERS = np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 UNKNOWN = "und"
 
 
@@ -35,7 +36,7 @@ def gram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     codes = np.frombuffer("\n".join([(t or "").lower() for t in texts]).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.fromiter((len((t or "").lower()) + 1 for t in texts), np.int64, len(texts))
     doc = np.repeat(np.arange(len(texts)), sizes)[: len(codes)]
-    letter = LETTERS[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    letter = LETTERS[codes]
     kept = letter | np.r_[True, letter[:-1]]
     codes, doc, letter = np.where(letter, codes, 32)[kept].astype(np.uint64), doc[kept], letter[kept]
     buckets, owners = [], []

@@ -26,7 +26,9 @@ def test_language_of_held_out_documents(spark):
 
 
 def test_language_of_odd_rows(spark):
-    docs = spark.createDataFrame(odd_rows(), SCHEMA)
+    # Made-up texts of marks and emoji alone, and of letters beyond the basic plane.
+    more = [(500, "😀 🎉 12", "en", "s", "x", "y", "z"), (501, "𐐀𐐁", "en", "s", "x", "y", "z")]
+    docs = spark.createDataFrame(odd_rows() + more, SCHEMA)
     model = language.fit_language_model(docs)
     rows = language.predict_language(docs, model).collect()
     for r in rows:
