@@ -144,7 +144,7 @@ def chi_squared_quantile(p: float, degrees: int) -> float:
 def judge_quality(
     docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source"
 ) -> DataFrame:
-    """The counts and verdict of every document: ``id``, counts, ``base_failed``, ``distance``, ``kept``.
+    """The counts and verdict of every document: ``id``, counts, ``base_failed``, ``kept``, ``distance``.
 
     ``base_failed`` holds for texts with under ``MIN_WORDS`` words, or with more
     than ``REPEAT_PERCENT`` percent of them in runs of five that recur in the text.
@@ -195,7 +195,7 @@ def judge_quality(
         grouped.join(found, "group", "left")
         .withColumn("distance", distance)
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= 1))
-        .select(F.col("id").alias(id), *counts.names[:5], "base_failed", "distance", "kept")
+        .select(F.col("id").alias(id), *counts.names[:5], "base_failed", "kept", "distance")
     )
 
 
