@@ -110,7 +110,7 @@ def variants_of(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and the ``numbers`` (from 0) of its lines that repeat an earlier line.
+    """``id`` and the lines that ``repeats`` an earlier line: their ``number`` (from 0) and a hash, ``line``.
 
     Lines end at ``\\n`` and have words between single spaces. Earlier means a smaller
     id, or the same id and a smaller line number. A line goes if any earlier line is
@@ -175,16 +175,23 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
         .join(repeats, ["line", "check"])
         .where("near OR place > first")
         .groupBy(id_at("place").alias(id))
-        .agg(F.sort_array(F.collect_list(number_at("place"))).alias("numbers"))
+        .agg(F.sort_array(F.collect_set(F.struct(number_at("place").alias("number"), "line"))).alias("repeats"))
     )
 
 
 def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without lines that repeat an earlier one; all other columns and lines stay.
 
-    A document may keep an empty text. Rows with a NULL id or text stay as they are.
+    A document may keep an empty text. Rows with a NULL id or text stay as they are. Rows that
+    share an id are read as one document's lines side by side: equal lines at equal
+    places stay in all of them, others as if the rows were different documents.
     """
-    found = repeated_lines(docs, id, text).select(F.col(id).alias("\x01id"), F.col("numbers").alias("\x01numbers"))
-    kept = F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains("\x01numbers", k))
-    clean = F.when(F.col("\x01numbers").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    found = repeated_lines(docs, id, text).select(F.col(id).alias("\x01id"), F.col("repeats").alias("\x01repeats"))
+    repeats = F.col("\x01repeats")
+    # Most lines stay; their numbers say so, and only the others are hashed.
+    kept = F.filter(
+        F.split(text, "\n"),
+        lambda line, k: ~(F.array_contains(repeats["number"], k) & F.array_contains(repeats, F.struct(k.alias("number"), F.xxhash64(line).alias("line")))),
+    )
+    clean = F.when(repeats.isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     return docs.join(found, docs[id] == F.col("\x01id"), "left").withColumn(text, clean).select(*docs.columns)

@@ -322,3 +322,13 @@ def test_digests(spark):
     assert all(re.fullmatch("[0-9a-f]{16}", p) for p in prints.values())
     leaks = jobs.find_benchmark_leaks(spark, data)
     assert leaks.where((F.col("n_hit") > 0) != F.col("contaminated")).count() == 0
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "x\ny"), (1, "p\nx"), (2, "y\nq"), (2, "y\nq")]
+    clean = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, clean)) == [(1, "p"), (1, "x\ny"), (2, "q"), (2, "q")]
+
+
+def test_verdict_comes_before_the_distance(docs):
+    assert quality_rules.judge_quality(docs).columns[-3:] == ["base_failed", "kept", "distance"]
