@@ -194,5 +194,5 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str =
             "decoded": [coder.decode(x) for x in ids],
         }
 
-    return map_blocks(kept, per_block, schema, text, BLOCK_BYTES)
+    return map_blocks(kept, per_block, schema, text, BLOCK_BYTES, at_end=lambda: _load(path).known.clear())
 

@@ -28,6 +28,8 @@ from churnlake.session import fresh_location, shared_root
 TRUSTED_SHARE = 0.995
 #: Ids up to this many are sent to all tasks; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Text whose n-grams are counted and sent together.
+BLOCK_BYTES = 4_000_000
 #: Text whose n-grams make up a shard.
 SHARD_BYTES = 12_000_000
 #: Bytes of an n-gram's hash that stand for it in a shard.
@@ -107,7 +109,7 @@ def fit_model(trusted: DataFrame) -> tuple[DataFrame, float]:
 
     texts = [F.min("least").alias("least"), F.max("most").alias("most")]
     schema = "u bigint, v bigint, w bigint, n bigint, least bigint, most bigint"
-    threes = kept(map_blocks(trusted, count_trigrams, schema).groupBy("u", "v", "w").agg(F.sum("n").alias("n"), *texts), "3")
+    threes = kept(map_blocks(trusted, count_trigrams, schema, block_bytes=BLOCK_BYTES).groupBy("u", "v", "w").agg(F.sum("n").alias("n"), *texts), "3")
     twos = kept(threes.groupBy("v", "w").agg(F.count("*").alias("n"), *texts), "2")
     ones = kept(twos.groupBy("w").agg(F.count("*").alias("n"), *texts), "1")
     d1, d2, d3 = map(discounts, (ones, twos, threes))
@@ -228,7 +230,7 @@ def sum_weights(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
 
     known = model.mapInArrow(deal_weights, "shard int, keys binary, weights binary, owners binary")
     schema = "shard int, block bigint, names binary, sizes binary, words binary, keys binary, times binary"
-    asked = map_blocks(docs, deal_ngrams, schema)
+    asked = map_blocks(docs, deal_ngrams, schema, block_bytes=BLOCK_BYTES)
     answers = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
         meet, "block bigint, names binary, words binary, totals binary"
     )

@@ -7,6 +7,7 @@ of rows. Words of a whole block are hashed at once with numpy.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator, Sequence
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 #: Bytes that end a word: space, and tab to carriage return.
 WORD_BREAKS = b" \t\n\x0b\x0c\r"
 
@@ -34,14 +35,27 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, block_bytes: int = BLOC
             yield batch.slice(a, b - a)
 
 
+def release_memory() -> None:
+    """Give free memory back to the system: the worker process waits for other tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_blocks(
     docs: DataFrame,
     per_block: Callable[[pa.RecordBatch], dict[str, object]],
     schema: T.StructType | str,
     text: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    at_end: Callable[[], None] = lambda: None,
 ) -> DataFrame:
-    """Apply ``per_block`` to blocks of rows; it returns the columns of the result by name."""
+    """Apply ``per_block`` to blocks of rows; it returns the columns of the result by name.
+
+    ``at_end`` runs when a task is done.
+    """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(schema)
 
@@ -57,8 +71,8 @@ def map_blocks(
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
         finally:
             gc.enable()
-            gc.collect()
-            pa.default_memory_pool().release_unused()  # the worker process waits for other tasks
+            at_end()
+            release_memory()
 
     return docs.mapInArrow(run, schema)
 
