@@ -1,22 +1,24 @@
-"""A model registry kept as a small catalog table.
-
-Each registered bundle is a version with a stage: ``Staging`` (a candidate
-awaiting its acceptance test), ``Production`` or ``Archived``. Promoting a
-version archives the versions that were in production before. The table
-holds one row per version, so reading and rewriting it is cheap. It takes one
-writer at a time: two that register at once may choose the same version.
+"""A model registry on shared storage that any number of jobs may write to at once.
+
+Each registered bundle is a version with a stage: ``Staging`` (a candidate awaiting its
+acceptance test), ``Production`` or ``Archived``. The registry is a folder of numbered
+events, one small file each, and a number can be taken only once. A job that loses the
+race for a number reads what happened since and tries the next one, so no registration is
+lost and no version number is given twice. A promotion is one event: readers see the
+new production version and the archived one at the same time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Callable
 
-from pyspark.sql import Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 from churnlake.session import shared_root
-from churnlake.sources import catalog
+from churnlake.sources.storage import file_system, put_if_absent
 
 SCHEMA = T.StructType(
     [
@@ -27,54 +29,83 @@ SCHEMA = T.StructType(
         T.StructField("registered_at", T.TimestampType(), False),
     ]
 )
+EVENTS = "number int, name string, version int, path string, stage string, at timestamp"
+
+
+def registry_folder(spark: SparkSession, registry: str) -> str:
+    return f"{shared_root(spark)}/registries/{registry}"
+
+
+def read_events(spark: SparkSession, registry: str) -> list[Row]:
+    """Everything that happened in the registry, in order."""
+    folder = registry_folder(spark, registry)
+    fs, place = file_system(spark, folder)
+    if not fs.exists(place):
+        return []
+    return spark.read.schema(EVENTS).json(folder).orderBy("number").collect()
+
+
+def versions_after(events: list[Row]) -> list[Row]:
+    """All versions with the stage that each has after ``events``."""
+    found: dict[tuple[str, int], dict] = {}
+    for e in events:
+        if e.stage == "Production":
+            for other in found.values():
+                if other["name"] == e.name and other["stage"] == "Production":
+                    other["stage"] = "Archived"
+        if e.path is None:
+            found[e.name, e.version]["stage"] = e.stage
+        else:
+            found[e.name, e.version] = dict(
+                name=e.name, version=e.version, path=e.path, stage=e.stage, registered_at=e.at
+            )
+    return [Row(**v) for v in found.values()]
+
+
+def add_event(spark: SparkSession, registry: str, event_after: Callable[[list[Row]], dict]) -> dict:
+    """Append what ``event_after`` makes of the events so far; called again if another job was faster."""
+    while True:
+        past = read_events(spark, registry)
+        number = past[-1].number + 1 if past else 1
+        event = event_after(past) | {"number": number, "at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        if put_if_absent(spark, registry_folder(spark, registry), f"{number:09d}.json", json.dumps(event)):
+            return event
 
 
-def ensure_registry(spark: SparkSession, table: str) -> None:
-    """Declare the registry over its fixed folder, so a new session finds earlier versions."""
-    if not catalog.table_exists(spark, table):
-        if "." in table:
-            catalog.create_database(spark, table.split(".")[0])
-        place = f"{shared_root(spark)}/registries/{table}".replace("'", "\\'")
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMA.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{place}'")
+def register(spark: SparkSession, registry: str, name: str, path: str, stage: str = "Staging") -> int:
+    """Add a version of ``name`` stored at ``path``; returns its version number.
 
+    A version registered as ``Production`` archives the one before.
+    """
 
-def register(spark: SparkSession, table: str, name: str, path: str, stage: str = "Staging") -> int:
-    """Add a version of ``name`` stored at ``path``; returns its version number."""
-    ensure_registry(spark, table)
-    last = spark.table(table).where(F.col("name") == name).agg(F.max("version")).collect()[0][0]
-    version = (last or 0) + 1
-    row = Row(name=name, version=version, path=path, stage=stage,
-              registered_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    spark.createDataFrame([row], SCHEMA).write.insertInto(table)
-    return version
+    def next_version(past):
+        version = max((e.version for e in past if e.name == name), default=0) + 1
+        return {"name": name, "version": version, "path": path, "stage": stage}
 
+    return add_event(spark, registry, next_version)["version"]
 
-def latest_in_stage(spark: SparkSession, table: str, name: str, stage: str):
+
+def read_registry(spark: SparkSession, registry: str) -> DataFrame:
+    """One row per version: name, version, path, stage and when it was registered."""
+    return spark.createDataFrame(versions_after(read_events(spark, registry)), SCHEMA)
+
+
+def latest_in_stage(spark: SparkSession, registry: str, name: str, stage: str) -> Row | None:
     """The newest version of ``name`` in ``stage``, or None."""
-    ensure_registry(spark, table)
-    rows = (
-        spark.table(table)
-        .where((F.col("name") == name) & (F.col("stage") == stage))
-        .orderBy(F.col("version").desc())
-        .limit(1)
-        .collect()
-    )
-    return rows[0] if rows else None
-
-
-def promote(spark: SparkSession, table: str, name: str, version: int) -> None:
-    """Move ``version`` to Production and archive earlier production versions."""
-    current = spark.table(table)
-    is_name = F.col("name") == name
-    stage = (
-        F.when(is_name & (F.col("version") == version), F.lit("Production"))
-        .when(is_name & (F.col("stage") == "Production"), F.lit("Archived"))
-        .otherwise(F.col("stage"))
-    )
-    catalog.insert_overwrite(spark, current.withColumn("stage", stage), table)
-
-
-def stages(spark: SparkSession, table: str, name: str) -> dict[int, str]:
-    rows = spark.table(table).where(F.col("name") == name).select("version", "stage").collect()
-    return {r.version: r.stage for r in rows}
+    found = [v for v in versions_after(read_events(spark, registry)) if v.name == name and v.stage == stage]
+    return max(found, key=lambda v: v.version, default=None)
+
+
+def promote(spark: SparkSession, registry: str, name: str, version: int) -> None:
+    """Move ``version`` to Production and archive the production version before it."""
+
+    def promotion(past):
+        if not any(e.name == name and e.version == version for e in past):
+            raise ValueError(f"{name} has no version {version}")
+        return {"name": name, "version": version, "stage": "Production"}
+
+    add_event(spark, registry, promotion)
+
+
+def stages(spark: SparkSession, registry: str, name: str) -> dict[int, str]:
+    return {v.version: v.stage for v in versions_after(read_events(spark, registry)) if v.name == name}

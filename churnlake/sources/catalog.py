@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.session import fresh_location
+from churnlake.sources.storage import delete_folder
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -64,42 +66,71 @@ def table_overwrite(df: DataFrame, name: str, format: str = "parquet") -> None:
     df.write.mode("overwrite").format(format).saveAsTable(_check_name(name))
 
 
-def insert_overwrite(
+#: Where this process last wrote a table's rows, by table and partition, and what each
+#: table's last write replaced. Only such folders are ever deleted.
+_written: dict[tuple[str, str], str] = {}
+_replaced: dict[str, list[str]] = {}
+
+
+def replace_rows(
     spark: SparkSession,
     df: DataFrame,
     name: str,
-    validate=None,
-    truncate_first: bool = False,
+    validate: Callable[[DataFrame], None] | None = None,
+    partitions: Iterable[int] = (),
 ) -> None:
     """Replace the rows of an existing table, keeping its definition.
 
-    Unlike an overwriting ``saveAsTable`` this keeps table properties and the
-    comment. The new rows are first written to a separate staging table,
-    because a table cannot be overwritten while it is read, and so that
-    ``validate`` can inspect them (it raises to reject them) before the table
-    is touched. With a partitioned table and dynamic partition overwrite only
-    the partitions present in ``df`` are replaced; ``truncate_first`` empties
-    the table before the copy. If the copy fails, the staging table is kept
-    so the new content can be restored from it; otherwise it is dropped.
+    The new rows are written once, to a new folder, and may still read the old ones.
+    ``validate`` can inspect them and raise to reject them. Then the table's location is
+    switched to that folder. A stop before the switch leaves the table as it was, a
+    stop after it leaves the new rows. In a partitioned table the partitions present in
+    ``df`` are switched, one after the other. Of the others, those in ``partitions`` are
+    emptied and the rest stays. A stop in between leaves each partition either old or new, and writing the
+    same rows again completes the change.
+
+    Folders that a write replaces are deleted at the table's next write by the same
+    process, so that queries already running can finish. Those of other processes stay.
     """
     _check_name(name)
     columns = spark.table(name).columns
-    database = name.split(".")[0] + "." if "." in name else ""
-    staging = f"{database}_staging_{uuid.uuid4().hex}"
-    df.select(*columns).write.mode("overwrite").format("parquet").saveAsTable(staging)
-    staged = spark.table(staging)
+    partitioned = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    place = fresh_location(spark, "tables")
+    df.select(*columns).write.partitionBy(*partitioned).parquet(place)
+    schema = spark.table(name).schema
     if validate is not None:
-        try:
-            validate(staged)
-        except Exception:
-            drop_table(spark, staging)
-            raise
-    try:
-        if truncate_first:
-            spark.sql(f"TRUNCATE TABLE {name}")
-        staged.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
-    except Exception as err:
-        raise RuntimeError(
-            f"overwriting {name} failed; its new content is kept in {staging}"
-        ) from err
-    drop_table(spark, staging)
+        validate(spark.read.schema(schema).parquet(place))
+    for folder in _replaced.pop(name, []):
+        delete_folder(spark, folder)
+
+    def remember(partition: str, folder: str) -> None:
+        if (name, partition) in _written:
+            _replaced.setdefault(name, []).append(_written[name, partition])
+        _written[name, partition] = folder
+
+    def at(folder: str) -> str:
+        return "LOCATION '" + folder.replace("'", "\\'") + "'"
+
+    if not partitioned:
+        spark.sql(f"ALTER TABLE {name} SET {at(place)}")
+        remember("", place)
+        return
+    (column,) = partitioned
+    values = {r[0] for r in spark.read.schema(schema).parquet(place).select(column).distinct().collect()}
+    folders = {v: f"{place}/{column}={v}" for v in sorted(values)}
+    known = set(partition_values(spark, name))
+    for value in sorted((set(partitions) & known) - values):
+        folders[value] = f"{place}/empty-{value}"
+        spark.createDataFrame([], schema).drop(column).write.parquet(folders[value])
+    added = [f"PARTITION ({column} = {v}) {at(f)}" for v, f in folders.items() if v not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    for value, folder in folders.items():
+        if value in known:
+            spark.sql(f"ALTER TABLE {name} PARTITION ({column} = {value}) SET {at(folder)}")
+        remember(str(value), folder)
+
+
+def partition_values(spark: SparkSession, name: str) -> list[int]:
+    """Values of a table's only partition column, a number."""
+    return [int(p.partition("=")[2]) for (p,) in spark.sql(f"SHOW PARTITIONS {_check_name(name)}").collect()]

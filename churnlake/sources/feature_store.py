@@ -9,8 +9,8 @@ A table may be partitioned by a hash bucket of its key. A merge then rewrites
 only the buckets the batch touches (dynamic partition overwrite), which keeps
 frequent small merges, such as those of a stream, cheap on large tables.
 
-Merges are single-writer and not atomic: they stage the merged rows in a
-separate table and then overwrite the target from it.
+Merges take one writer at a time. The merged rows are written to new folders, then the
+table is switched to them, so an interrupted merge loses no row and can be repeated.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlake.sources.catalog import insert_overwrite, table_exists
+from churnlake.sources.catalog import partition_values, replace_rows, table_exists
 
 KEYS_PROPERTY = "feature.primary_keys"
 BUCKETS_PROPERTY = "feature.key_buckets"
+BUCKETED_BY_PROPERTY = "feature.bucketed_by"
 BUCKET_COLUMN = "_key_bucket"
 
 
@@ -37,6 +38,12 @@ class FeatureTable:
     primary_keys: tuple[str, ...]
     description: str = ""
     key_buckets: int = 0
+    #: Columns whose hash is the bucket; the primary keys unless given.
+    bucketed_by: tuple[str, ...] = ()
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        """Rows of the table with their bucket."""
+        return df.withColumn(BUCKET_COLUMN, key_bucket(self.bucketed_by or self.primary_keys, self.key_buckets))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, without the bucket column of a bucketed layout."""
@@ -56,6 +63,7 @@ def create_feature_table(
     schema: T.StructType,
     description: str = "",
     key_buckets: int = 0,
+    bucketed_by: Sequence[str] = (),
 ) -> FeatureTable:
     """Declare an empty feature table with a schema, primary key and description.
 
@@ -69,7 +77,7 @@ def create_feature_table(
         existing = describe_keys(spark, name)
         if tuple(existing) != keys:
             raise ValueError(f"{name} exists with primary keys {existing}")
-        return FeatureTable(name, keys, description, _declared_buckets(spark, name))
+        return get_feature_table(spark, name)
     fields = list(schema.fields)
     partition = ""
     if key_buckets:
@@ -78,11 +86,12 @@ def create_feature_table(
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     comment = description.replace("'", "\\'")
     props = f"'{KEYS_PROPERTY}' = '{','.join(keys)}', '{BUCKETS_PROPERTY}' = '{key_buckets}'"
+    props += f", '{BUCKETED_BY_PROPERTY}' = '{','.join(bucketed_by)}'"
     spark.sql(
         f"CREATE TABLE {name} ({ddl}) USING parquet{partition} "
         f"COMMENT '{comment}' TBLPROPERTIES ({props})"
     )
-    return FeatureTable(name, keys, description, key_buckets)
+    return FeatureTable(name, keys, description, key_buckets, tuple(bucketed_by))
 
 
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -90,10 +99,6 @@ def _properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in rows}
 
 
-def _declared_buckets(spark: SparkSession, name: str) -> int:
-    return int(_properties(spark, name).get(BUCKETS_PROPERTY, "0"))
-
-
 def describe_keys(spark: SparkSession, name: str) -> list[str]:
     """The primary key columns recorded for a feature table."""
     value = _properties(spark, name).get(KEYS_PROPERTY)
@@ -107,7 +112,8 @@ def get_feature_table(spark: SparkSession, name: str) -> FeatureTable:
     props = _properties(spark, name)
     keys = tuple(describe_keys(spark, name))
     comment = spark.catalog.getTable(name).description or ""
-    return FeatureTable(name, keys, comment, int(props.get(BUCKETS_PROPERTY, "0")))
+    bucketed_by = tuple(filter(None, props.get(BUCKETED_BY_PROPERTY, "").split(",")))
+    return FeatureTable(name, keys, comment, int(props.get(BUCKETS_PROPERTY, "0")), bucketed_by)
 
 
 def describe_feature_table(spark: SparkSession, name: str) -> DataFrame:
@@ -180,7 +186,7 @@ def upsert(
     elif mode == "merge":
         current = spark.table(table.name)
         if table.key_buckets:
-            batch = batch.withColumn(BUCKET_COLUMN, key_bucket(keys, table.key_buckets))
+            batch = table.with_bucket(batch)
             touched = batch.select(BUCKET_COLUMN).distinct()
             current = current.join(touched, BUCKET_COLUMN, "left_semi")
         else:
@@ -189,16 +195,11 @@ def upsert(
     else:
         raise ValueError(f"unknown mode {mode!r}")
     if table.key_buckets and BUCKET_COLUMN not in merged.columns:
-        merged = merged.withColumn(BUCKET_COLUMN, key_bucket(keys, table.key_buckets))
-    # The staged result holds every batch row, so a NULL or repeated batch key
+        merged = table.with_bucket(merged)
+    emptied = partition_values(spark, table.name) if table.key_buckets and mode == "overwrite" else []
+    # The new rows hold every batch row, so a NULL or repeated batch key
     # shows up there; it is rejected before the table is touched.
-    insert_overwrite(
-        spark,
-        merged,
-        table.name,
-        validate=lambda staged: check_keys(staged, keys),
-        truncate_first=bool(table.key_buckets) and mode == "overwrite",
-    )
+    replace_rows(spark, merged, table.name, lambda rows: check_keys(rows, keys), emptied)
 
 
 def upsert_latest(
@@ -222,12 +223,10 @@ def upsert_latest(
     incoming = batch.select(*target_cols).where(F.col(key).isNotNull())
     current = spark.table(table.name)
     if table.key_buckets:
-        incoming = incoming.withColumn(BUCKET_COLUMN, key_bucket(keys, table.key_buckets))
+        incoming = table.with_bucket(incoming)
         touched = incoming.select(BUCKET_COLUMN).distinct()
         current = current.join(touched, BUCKET_COLUMN, "left_semi")
-        # Partition by bucket once: the per-key merge runs inside that
-        # partitioning and every task writes whole buckets (one file each).
-        candidates = current.unionByName(incoming).repartition(F.col(BUCKET_COLUMN))
+        candidates = current.unionByName(incoming)
         rest = [c for c in target_cols if c != key and c not in order]
         packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
         merged = (
@@ -235,7 +234,9 @@ def upsert_latest(
             .agg(F.max(packed).alias("_rec"))
             .select(key, "_rec.*", BUCKET_COLUMN)
         )
+        # Small buckets share a task, large ones are split.
+        merged = merged.hint("rebalance", BUCKET_COLUMN)
     else:
         candidates = current.select(*target_cols).unionByName(incoming)
         merged = latest_per_key(candidates, key, list(order))
-    insert_overwrite(spark, merged, table.name)
+    replace_rows(spark, merged, table.name)
