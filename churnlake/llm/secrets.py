@@ -46,6 +46,8 @@ def matches(text: Column, pattern: str, keep=lambda piece: F.lit(True)) -> Colum
 
     Matches are set off by a control character, and the pieces between counted. Where
     the text has that character itself, another one that no pattern contains stands in.
+    Pieces are counted in parts of about the root of their number, so that a text with very
+    many matches doesn't copy all of them for each one.
     """
     plain = F.when(F.instr(text, "\x01") > 0, F.translate(text, "\x01", "\x02")).otherwise(text)
     pieces = F.split(F.regexp_replace(plain, pattern, "\x01$0\x01"), "\x01")
@@ -58,7 +60,23 @@ def matches(text: Column, pattern: str, keep=lambda piece: F.lit(True)) -> Colum
         found = F.when(done["hit"] & keep(piece), F.concat(done["found"], F.array(span))).otherwise(done["found"])
         return F.struct(end.alias("at"), (~done["hit"]).alias("hit"), found.alias("found"))
 
-    return F.coalesce(F.aggregate(pieces, start, step, lambda done: done["found"]), F.array().cast(kind))
+    def join(done, part):
+        moved = F.transform(
+            part["found"],
+            lambda m: F.struct(
+                (m["start"] + done["at"]).alias("start"), (m["end"] + done["at"]).alias("end"), m["piece"].alias("piece")
+            ),
+        )
+        return F.struct((done["at"] + part["at"]).alias("at"), F.concat(done["found"], moved).alias("found"))
+
+    def count(pieces):
+        # An even width: every part begins between two matches.
+        width = F.greatest(F.lit(32), 2 * F.ceil(F.sqrt(F.size(pieces)) / 2)).cast("int")
+        firsts = F.sequence(F.lit(1), F.size(pieces), width)
+        parts = F.transform(firsts, lambda first: F.aggregate(F.slice(pieces, first, width), start, step))
+        return F.aggregate(parts, F.struct(start["at"], start["found"]), join, lambda done: done["found"])
+
+    return F.coalesce(F.transform(F.array(pieces), count)[0], F.array().cast(kind))
 
 
 def spans_of_kind(found: Column, kind: int) -> Column:
