@@ -12,11 +12,12 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnlake.functions.hashing import portable_hash
+from churnlake.session import shared_root
 
-MAX_CLASSES = 10000
+#: Rows of offsets up to this many are sent to all tasks; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def sample_fraction(
@@ -33,34 +34,31 @@ def sample_fraction(
     return df.where(portable_hash(seed, key) < F.lit(float(fraction)))
 
 
-def class_quotas(counts: dict, fraction: float) -> dict:
-    """Rows per class in the first part: floor(f * n_c), then largest remainders.
+def class_quotas(counts: DataFrame, fraction: float | Fraction) -> DataFrame:
+    """Add ``quota``, the rows of each class in the first part, to ``label`` and ``n`` of all classes.
 
     ``floor(f * n)`` rows go to the first part in total. Each class gets
     ``floor(f * n_c)``; the rows still missing go one each to the classes with
-    the largest remainders, ties to the smaller label. Exact rational
-    arithmetic avoids floating-point edge cases.
+    the largest remainders, ties to the smaller label, NULL last. Whole numbers
+    avoid floating-point edge cases.
     """
     f = Fraction(str(fraction))
-    n = sum(counts.values())
-    target = (f * n).__floor__()
-    quotas = {c: (f * k).__floor__() for c, k in counts.items()}
-    missing = target - sum(quotas.values())
-
-    def order(c):
-        rem = f * counts[c] - quotas[c]
-        return (-rem, c is None, c if c is not None else 0)
-
-    for c in sorted(counts, key=order)[:missing]:
-        quotas[c] += 1
-    return quotas
+    product = F.col("n").cast("decimal(38,0)") * F.lit(f.numerator).cast("decimal(18,0)")
+    parts = counts.withColumn("_p", product.cast("decimal(38,0)")).select(
+        "*", F.expr(f"_p div {f.denominator}").alias("_low"), F.expr(f"_p % {f.denominator}").alias("_rest")
+    )
+    everything = Window.partitionBy()
+    total = F.floor(F.sum("_p").over(everything) / f.denominator) - F.sum("_low").over(everything)
+    by_remainder = Window.orderBy(F.desc("_rest"), F.asc_nulls_last("label"))
+    extra = (F.row_number().over(by_remainder) <= total).cast("bigint")
+    return parts.select("label", "n", (F.col("_low") + extra).cast("bigint").alias("quota"))
 
 
 def stratified_split(
     df: DataFrame,
     label: str,
     key: str,
-    fraction: float,
+    fraction: float | Fraction,
     seed: int,
     names: Sequence[str] = ("train", "valid"),
     split_col: str = "split",
@@ -76,38 +74,26 @@ def stratified_split(
     buckets are balanced. One counting pass over (class, bucket) gives both
     the class sizes (hence the quotas) and each bucket's offset within its
     class; a row's rank is its bucket offset plus its rank inside the bucket.
-    The offsets table has at most (classes x buckets) rows and is broadcast.
+    Classes may be many: their quotas and offsets stay in Spark.
     """
-    spark = df.sparkSession
+    shared_root(df.sparkSession)
     h = portable_hash(seed, key)
     hashed = df.withColumns({"_h": h, "_b": F.floor(h * F.lit(buckets)).cast("int")})
-    counted = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n")).collect()
-    per_class: dict = {}
-    for r in counted:
-        per_class.setdefault(r[label], []).append((r["_b"], r["_n"]))
-    if len(per_class) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    quotas = class_quotas({c: sum(n for _, n in bs) for c, bs in per_class.items()}, fraction)
-    offsets = []
-    for c, bs in per_class.items():
-        running = 0
-        for b, n in sorted(bs):
-            offsets.append((c, b, running, quotas[c]))
-            running += n
-    label_type = df.schema[label].dataType
-    schema = T.StructType(
-        [
-            T.StructField("_label", label_type),
-            T.StructField("_ob", T.IntegerType()),
-            T.StructField("_offset", T.LongType()),
-            T.StructField("_quota", T.LongType()),
-        ]
+    counted = hashed.groupBy(F.col(label).alias("label"), "_b").agg(F.count("*").alias("_n")).checkpoint()
+    quotas = class_quotas(counted.groupBy("label").agg(F.sum("_n").alias("n")), fraction)
+    so_far = Window.partitionBy("label").orderBy("_b")
+    running = counted.select("label", "_b", (F.sum("_n").over(so_far) - F.col("_n")).alias("_offset"))
+    offsets_df = (
+        running.join(quotas.withColumnRenamed("label", "_of"), F.col("label").eqNullSafe(F.col("_of")))
+        .select(F.col("label").alias("_label"), F.col("_b").alias("_ob"), "_offset", F.col("quota").alias("_quota"))
+        .checkpoint()
     )
-    offsets_df = spark.createDataFrame(offsets, schema)
+    if offsets_df.count() <= BROADCAST_ROWS:
+        offsets_df = F.broadcast(offsets_df)
     w_row = Window.partitionBy(label, "_b").orderBy("_h", key)
     ranked_rows = hashed.withColumn("_r", F.row_number().over(w_row))
     cond = ranked_rows[label].eqNullSafe(offsets_df["_label"]) & (ranked_rows["_b"] == offsets_df["_ob"])
-    ranked = ranked_rows.join(F.broadcast(offsets_df), cond, "inner").drop("_label", "_ob")
+    ranked = ranked_rows.join(offsets_df, cond, "inner").drop("_label", "_ob")
     return ranked.withColumn(
         split_col,
         F.when(F.col("_offset") + F.col("_r") <= F.col("_quota"), F.lit(names[0])).otherwise(

@@ -17,7 +17,7 @@ from churnlake.operators.latest import latest_per_key
 from churnlake.operators.profile import exact_quantiles, summary_stats
 from churnlake.operators.quality import key_consistency, loadable_rows, quarantined_keys
 from churnlake.operators.ranking import global_positions
-from churnlake.operators.sampling import class_quotas, stratified_split
+from churnlake.operators.sampling import stratified_split
 from churnlake.sources import catalog
 from churnlake.sources.feature_store import (
     create_feature_table,
@@ -26,6 +26,7 @@ from churnlake.sources.feature_store import (
     upsert,
     upsert_latest,
 )
+from tests.test_properties import quotas_of
 
 
 def test_flag_rules(spark):
@@ -157,8 +158,8 @@ def test_latest_per_key_ties_and_copies(spark):
 
 
 def test_class_quotas_and_split(spark):
-    assert class_quotas({0: 70, 1: 30}, 0.9) == {0: 63, 1: 27}
-    assert class_quotas({0: 5, 1: 5}, 0.5) == {0: 3, 1: 2}
+    assert quotas_of(spark, {0: 70, 1: 30}, 0.9) == {0: 63, 1: 27}
+    assert quotas_of(spark, {0: 5, 1: 5}, 0.5) == {0: 3, 1: 2}
     rows = [(f"c{i:03d}", 1 if i < 30 else 0) for i in range(100)]
     df = spark.createDataFrame(rows, "k string, y int")
     a = stratified_split(df, "y", "k", 0.9, 11).collect()
@@ -224,3 +225,12 @@ def test_final_newline_is_neither_number_nor_blank(spark):
     df = spark.createDataFrame([("12.5\n",), ("12.5",), ("\n",), (" ",)], "x string")
     rows = df.select(cleaning.parse_decimal("x"), cleaning.blank_text("x")).collect()
     assert [tuple(r) for r in rows] == [(None, False), (12.5, False), (None, False), (None, True)]
+
+
+def test_split_with_as_many_classes_as_rows(spark):
+    """Classes of one and two rows: each of 100,000 gets its exact quota."""
+    df = spark.range(150_000).selectExpr("concat('k', id) AS k", "int(id % 100000) AS y")
+    parts = stratified_split(df, "y", "k", 0.5, 3).groupBy("y").agg(F.count("*").alias("n"), F.count_if(F.col("split") == "train").alias("a"))
+    found = parts.groupBy("n", "a").count().collect()
+    # Two rows share evenly; of single rows, the smaller labels fill the total.
+    assert sorted(map(tuple, found)) == [(1, 0, 25_000), (1, 1, 25_000), (2, 1, 50_000)]

@@ -5,19 +5,25 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from churnlake.operators.profile import exact_quantiles
 from churnlake.operators.sampling import class_quotas
 
 
+def quotas_of(spark, counts, fraction):
+    rows = class_quotas(spark.createDataFrame(list(counts.items()), "label int, n bigint"), fraction)
+    return {r.label: r.quota for r in rows.collect()}
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
-    st.dictionaries(st.integers(0, 5), st.integers(0, 500), min_size=1, max_size=6),
-    st.sampled_from([0.1, 0.5, 0.9, 0.25, 0.333]),
+    counts=st.dictionaries(st.integers(0, 5), st.integers(0, 500), min_size=1, max_size=6),
+    fraction=st.sampled_from([0.1, 0.5, 0.9, 0.25, 0.333]),
 )
-def test_quotas_follow_largest_remainder(counts, fraction):
-    q = class_quotas(counts, fraction)
+def test_quotas_follow_largest_remainder(spark, counts, fraction):
+    q = quotas_of(spark, counts, fraction)
     f = Fraction(str(fraction))
     n = sum(counts.values())
     assert sum(q.values()) == math.floor(f * n)
