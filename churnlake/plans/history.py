@@ -7,6 +7,8 @@ day over one summary row for each, so that no task sorts all records of a custom
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +31,15 @@ from churnlake.plans.change_feed import (
     service_features_of_changes,
 )
 from churnlake.sources import catalog
+from churnlake.sources.feature_store import create_feature_table, upsert
 from churnlake.sources.files import read_table
 
 REQUESTS = "score_requests"
 DELIVERIES = "request_deliveries"
 SERVICE_HISTORY = "service_history"
+SERVICE_TRENDS = "service_trends"
+#: Days that trends look back, and the time at which they are taken.
+TREND_DAYS, TRENDS_AS_OF = 180, dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 #: The services and contract terms whose changes open a new period.
 STATE_COLUMNS = churn.SERVICE_COLUMNS[
     churn.SERVICE_COLUMNS.index("PhoneService") : churn.SERVICE_COLUMNS.index("PaymentMethod") + 1
@@ -47,6 +53,53 @@ def day_number(c: str) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(86_400_000_000))
 
 
+# ---------------------------------------------------------------- trends
+
+
+def trend_features(changes: DataFrame, as_of: dt.datetime, days: int = TREND_DAYS) -> DataFrame:
+    """Per customer, how bill, services and contract moved in the ``days`` before ``as_of``.
+
+    ``changes`` has one row per change record with its derived features. A customer's state
+    is the record with the latest ``changed_at``, then ``change_id``. A difference is NULL if
+    there was no state at the start or a value is missing. One aggregation finds both
+    states, combined before the shuffle.
+    """
+    end, start = F.lit(as_of), F.lit(as_of - dt.timedelta(days))
+    known = changes.where(F.col(churn.KEY).isNotNull() & (F.col("changed_at") <= end))
+    state = F.struct("changed_at", "change_id", churn.MONTHLY_CHARGES, "NumOptionalServices", churn.CONTRACT)
+    states = known.groupBy(churn.KEY).agg(
+        F.count_if(F.col("changed_at") > start).alias("recent_changes"),
+        F.max(state).alias("now"),
+        F.max(F.when(F.col("changed_at") <= start, state)).alias("then"),
+    )
+    age = F.unix_micros(end) - F.unix_micros("now.changed_at")
+
+    def change(column):
+        return F.col(f"now.{column}") - F.col(f"then.{column}")
+
+    return states.select(
+        churn.KEY,
+        "recent_changes",
+        F.floor(age / F.lit(86_400_000_000)).cast("int").alias("days_since_change"),
+        change(churn.MONTHLY_CHARGES).alias("bill_change"),
+        change("NumOptionalServices").alias("services_change"),
+        change(churn.CONTRACT).alias("contract_change"),
+    )
+
+
+def build_service_trend_features(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Merge every customer's recent trends into feature table ``service_trends``."""
+    trends = trend_features(service_features_of_changes(spark, data_dir), TRENDS_AS_OF)
+    database = catalog.own_database(database)
+    catalog.create_database(spark, database)
+    name = qualified(database, SERVICE_TRENDS)
+    table = create_feature_table(
+        spark, name, churn.KEY, trends.schema, f"Moves of bill, services and contract over {TREND_DAYS} days"
+    )
+    upsert(spark, table, trends)
+    return spark.table(name)
+
+
 # ---------------------------------------------------------------- history
 
 
@@ -351,3 +404,21 @@ FROM (SELECT request_id, requested_at, epoch_us(received_at) - epoch_us(requeste
       USING (request_id))
 GROUP BY 1
 """
+
+_TRENDS_END = f"TIMESTAMPTZ '{TRENDS_AS_OF}'"
+_TRENDS_START = f"TIMESTAMPTZ '{TRENDS_AS_OF - dt.timedelta(TREND_DAYS)}'"
+
+BUILD_SERVICE_TREND_FEATURES_SQL = f"""
+WITH r AS (SELECT *, changed_at::TIMESTAMPTZ AS since FROM ({SERVICE_FEATURES_OF_CHANGES_SQL})
+           WHERE customerID IS NOT NULL AND changed_at::TIMESTAMPTZ <= {_TRENDS_END}),
+latest AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY since DESC, change_id DESC) = 1),
+before AS (SELECT * FROM r WHERE since <= {_TRENDS_START}
+           QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY since DESC, change_id DESC) = 1),
+recent AS (SELECT customerID, count_if(since > {_TRENDS_START})::BIGINT AS recent_changes FROM r GROUP BY customerID)
+SELECT customerID, recent_changes,
+  CAST((epoch_us({_TRENDS_END}) - epoch_us(latest.since)) // 86400000000 AS INTEGER) AS days_since_change,
+  latest.MonthlyCharges - before.MonthlyCharges AS bill_change,
+  latest.NumOptionalServices - before.NumOptionalServices AS services_change,
+  latest.Contract - before.Contract AS contract_change
+FROM latest JOIN recent USING (customerID) LEFT JOIN before USING (customerID)
+"""

@@ -16,6 +16,7 @@ JOBS = [
     (hs.point_in_time_training_set, hs.POINT_IN_TIME_TRAINING_SET_SQL),
     (hs.churn_survival_curves, hs.CHURN_SURVIVAL_CURVES_SQL),
     (hs.reconcile_extract_with_feed, hs.RECONCILE_EXTRACT_WITH_FEED_SQL),
+    (hs.build_service_trend_features, hs.BUILD_SERVICE_TREND_FEATURES_SQL),
     (hs.request_arrival_delay, hs.REQUEST_ARRIVAL_DELAY_SQL),
     (sc.score_customers_from_saved_model, sc.SCORE_CUSTOMERS_SQL),
 ]
