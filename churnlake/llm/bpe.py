@@ -170,6 +170,11 @@ def _load(path: str) -> ByteBpe:
         return ByteBpe(json.load(f))
 
 
+def forget() -> None:
+    """Drop the vocabularies and pieces that this process has in memory."""
+    _load.cache_clear()
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -194,5 +199,5 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str =
             "decoded": [coder.decode(x) for x in ids],
         }
 
-    return map_blocks(kept, per_block, schema, text, BLOCK_BYTES, at_end=lambda: _load(path).known.clear())
+    return map_blocks(kept, per_block, schema, text, BLOCK_BYTES, clear=forget)
 

@@ -44,22 +44,37 @@ def release_memory() -> None:
         trim(0)
 
 
+#: Clears what the last task of this worker process kept for tasks of its kind.
+_clear_kept: Callable[[], None] | None = None
+
+
+def take_over(clear: Callable[[], None] | None) -> None:
+    """Start a task that keeps what ``clear`` clears: what a task of another kind kept goes."""
+    global _clear_kept
+    if _clear_kept and _clear_kept is not clear:
+        _clear_kept()
+        release_memory()
+    _clear_kept = clear
+
+
 def map_blocks(
     docs: DataFrame,
     per_block: Callable[[pa.RecordBatch], dict[str, object]],
     schema: T.StructType | str,
     text: str = "text",
     block_bytes: int = BLOCK_BYTES,
-    at_end: Callable[[], None] = lambda: None,
+    clear: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Apply ``per_block`` to blocks of rows; it returns the columns of the result by name.
 
-    ``at_end`` runs when a task is done.
+    A module's function ``clear`` says how to drop what ``per_block`` keeps from task to
+    task; it runs once other work takes over the process.
     """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(schema)
 
     def run(batches):
+        take_over(clear)
         gc.disable()  # blocks hold many strings and no cycles; scanning them costs more than the work
         try:
             for block in blocks(batches, text, block_bytes):
@@ -71,7 +86,6 @@ def map_blocks(
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
         finally:
             gc.enable()
-            at_end()
             release_memory()
 
     return docs.mapInArrow(run, schema)
