@@ -123,6 +123,23 @@ class FMIndex:
             alive = alive[(high[alive] - low[alive] > settled) & (lengths[alive] > done)]
         return low, high
 
+    def longest_matches(
+        self, symbols: np.ndarray, ends: np.ndarray, most: int, own: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Matching statistics of a sequence that is itself part of the text.
+
+        For each place, the length of the longest run that ends there and occurs more than
+        ``own`` times, up to ``most``, and the range of the suffixes that begin with it.
+        """
+        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self.size)
+        lengths, alive = np.zeros(len(ends), np.int64), np.arange(len(ends))
+        for done in range(most):
+            first, last = self.extend(symbols[ends[alive] - 1 - done], low[alive], high[alive])
+            again = last - first > own[alive]
+            alive = alive[again]
+            low[alive], high[alive], lengths[alive] = first[again], last[again], done + 1
+        return lengths, low, high
+
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Text position of each suffix, by stepping back to a sampled one."""
         out = np.zeros(len(rows), np.int64)

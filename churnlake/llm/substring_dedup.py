@@ -4,8 +4,10 @@ Documents are dealt into blocks, the places of possible repeats into shards. Eve
 window of words is filed under the least hash among its runs of four words; equal
 windows get the same file number wherever they stand. Stretches whose number
 occurs in several documents go to the shard of that number. The shard builds an
-FM-index over its stretches, finds each window by backward search, and reads the
-smallest document from the range of suffixes.
+FM-index over its stretches and streams them against it: backward search gives the
+length of the longest repeated run at each place. Where that reaches a window, the
+range of suffixes holds the smallest document, and the window's hash leads the answer
+back to its places in the block.
 
 Within a block equal stretches are sent once, so a passage that a third of all
 documents share reaches its shard once per block. Where many different stretches
@@ -30,6 +32,8 @@ BLOCK_BYTES = 8_000_000
 HOT_STRETCHES = 20_000
 #: Bytes of a word's hash that stand for it in a shard.
 SYMBOL_BYTES = 5
+#: Windows of a stretch that are streamed one after the other.
+PIECE = 16
 
 
 class Stretches:
@@ -95,29 +99,41 @@ def longs(values: np.ndarray) -> bytes:
     return values.astype("<i8").tobytes()
 
 
-def smallest_owner(symbols: np.ndarray, sizes: np.ndarray, owner: np.ndarray, window: int):
-    """Start, hash and smallest owner of every window of some stretches, by an FM-index over them."""
+def smallest_owners(symbols: np.ndarray, sizes: np.ndarray, owner: np.ndarray, shared: np.ndarray, window: int):
+    """Place, stretch and smallest owner of every window that several documents may have.
+
+    Those are the windows that occur twice in the stretches, and all windows of stretches
+    that are ``shared``, which stand for several documents. The stretches are streamed
+    against an FM-index over all of them, which gives the length of the longest repeated
+    run that ends at a place. From ``window`` words on, the run's suffixes tell who has
+    it. A shorter run rules out every window that holds the run and the word before it,
+    so the stream goes on behind that word.
+    """
     ends = np.cumsum(sizes)
     _, numbers = np.unique(symbols, return_inverse=True)
     # 1 separates stretches.
-    text = np.insert(numbers + 2, ends[:-1], 1)
-    index = FMIndex(text, depth=window)
-    owners = np.repeat(owner, sizes + 1)[index.order]
-    hashes = window_hashes(symbols, window)
-    of = np.repeat(np.arange(len(sizes)), sizes)
-    start = np.flatnonzero(of[: len(hashes)] == of[window - 1 :])
-    # Equal windows have one answer: each is searched once.
-    _, one, same = np.unique(hashes[start], return_index=True, return_inverse=True)
-    low, high = index.search(numbers + 2, start[one] + window, np.full(len(one), window), settled=1)
-    # A single suffix is the window's own, or lies in the same stretch behind its start.
-    least = owners[low]
-    several = np.flatnonzero(high - low > 1)
-    several = several[np.argsort(low[several], kind="stable")]
-    if len(several):
-        # Ranges of different windows don't overlap.
-        flat = np.stack([low[several], high[several]], axis=1).ravel()
-        least[several] = np.minimum.reduceat(np.append(owners, owners[-1]), flat)[::2]
-    return of[start], hashes[start], least[same]
+    index = FMIndex(np.insert(numbers + 2, ends[:-1], 1), depth=window)
+    owners = np.append(np.repeat(owner, sizes + 1)[index.order], 0)
+    # Long stretches are streamed in several pieces at once.
+    windows = sizes - window + 1
+    pieces = -(-windows // PIECE)
+    of = np.repeat(np.arange(len(sizes)), pieces)
+    step = PIECE * (np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    at = (ends - sizes)[of] + step
+    stop = at + np.minimum(windows[of] - step, PIECE)
+    found = [(at[:0], of[:0], owner[:0])]
+    while len(at):
+        lengths, low, high = index.longest_matches(numbers + 2, at + window, window, np.where(shared[of], 0, 1))
+        full = lengths == window
+        # Equal runs have one range, and different ones don't overlap.
+        low, one, same = np.unique(low[full], return_index=True, return_inverse=True)
+        if len(low):
+            ranges = np.stack([low, high[full][one]], axis=1).ravel()
+            found.append((at[full], of[full], np.minimum.reduceat(owners, ranges)[::2][same]))
+        at = at + np.maximum(window - lengths, 1)
+        left = at < stop
+        at, of, stop = at[left], of[left], stop[left]
+    return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -196,15 +212,18 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
 
         sizes = [len(x) // 8 for x in shard["sizes"].to_pylist()]
         symbols = np.concatenate([unpack(x, SYMBOL_BYTES) for x in shard["symbols"].to_pylist()])
-        of, hashes, least = smallest_owner(symbols, joined("sizes"), joined("least"), window)
-        block = np.repeat(np.arange(len(sizes)), sizes)[of]
-        repeated = least < joined("most")[of]
-        ends = np.searchsorted(block[repeated], np.arange(1, len(sizes)))
+        most, least = joined("most"), joined("least")
+        at, of, least = smallest_owners(symbols, joined("sizes"), least, least < most, window)
+        repeated = np.flatnonzero(least < most[of])
+        repeated = repeated[np.argsort(of[repeated], kind="stable")]
+        hashes, least = window_hashes(symbols, window)[at[repeated]], least[repeated]
+        block = np.repeat(np.arange(len(sizes)), sizes)[of[repeated]]
+        ends = np.searchsorted(block, np.arange(1, len(sizes)))
         return pa.table(
             {
                 "block": shard["block"],
-                "windows": pa.array([longs(x.view(np.int64)) for x in np.split(hashes[repeated], ends)], pa.binary()),
-                "least": pa.array([longs(x) for x in np.split(least[repeated], ends)], pa.binary()),
+                "windows": pa.array([longs(x.view(np.int64)) for x in np.split(hashes, ends)], pa.binary()),
+                "least": pa.array([longs(x) for x in np.split(least, ends)], pa.binary()),
             }
         )
 

@@ -24,6 +24,7 @@ from churnlake.llm import (
     substring_dedup,
     token_counts,
 )
+from churnlake.llm.fm_index import FMIndex
 from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,6 +79,43 @@ def test_repeats_around_common_phrases(spark, monkeypatch):
     test_repeats_across_many_blocks(spark, monkeypatch)
 
 
+def test_matching_statistics_equal_a_count_of_every_run():
+    draw = np.random.default_rng(7)
+    text = np.concatenate([draw.integers(1, 4, 300), np.full(40, 2), draw.integers(1, 9, 60)])
+    most, ends = 6, np.arange(6, 401)
+    own = draw.integers(0, 3, len(ends))
+    lengths, low, high = FMIndex(text, depth=most).longest_matches(text, ends, most, own)
+    runs = collections.Counter(tuple(text[at : at + n]) for n in range(1, most + 1) for at in range(len(text) - n + 1))
+    for end, known, length, count in zip(ends, own, lengths, high - low):
+        often = [n for n in range(1, most + 1) if runs[tuple(text[end - n : end])] > known]
+        assert length == max(often, default=0)
+        assert not length or count == runs[tuple(text[end - length : end])]
+
+
+@pytest.mark.parametrize("window", [3, 13])
+def test_smallest_owners_equal_a_search_per_window(window):
+    """Stretches of few words, some of them longer than a streamed piece, some shared."""
+    draw = np.random.default_rng(window)
+    passage = draw.integers(0, 3, 60)
+    parts = [passage[a : a + n] for a, n in zip(draw.integers(0, 20, 50), draw.integers(window, 40, 50))]
+    parts += [draw.integers(0, 3, window + 5) for _ in range(20)] + [np.zeros(90, np.int64)]
+    owner, shared = draw.integers(0, 1000, len(parts)), draw.integers(0, 4, len(parts)) == 0
+    have = collections.defaultdict(list)
+    for k, part in enumerate(parts):
+        for at in range(len(part) - window + 1):
+            have[tuple(part[at : at + window])].append(owner[k])
+    first = np.cumsum([0] + [len(part) for part in parts])
+    want = {
+        (first[k] + at, k, min(have[run]))
+        for k, part in enumerate(parts)
+        for at in range(len(part) - window + 1)
+        if len(have[run := tuple(part[at : at + window])]) > 1 or shared[k]
+    }
+    words = np.concatenate(parts).astype(np.uint64)
+    got = list(zip(*substring_dedup.smallest_owners(words, np.diff(first), owner, shared, window)))
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_a_common_phrase_spreads_over_shards():
     """Stretches around one phrase go to many shards, equal windows to the same one."""
     draw = random.Random(6)
