@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 import numpy as np
 import pytest
@@ -113,6 +114,30 @@ def test_best_trial_ties_go_to_smaller_id():
     assert best_trial(recs)["trial_id"] == 1
 
 
+def test_a_slow_trial_holds_up_no_other():
+    space = [Dimension("x", "quniform", -5, 5, 0.01)]
+    lock, others = threading.Lock(), threading.Event()
+    started, ended = [], []
+
+    def trial(params):
+        with lock:
+            first = not started
+            started.append(params["x"])
+        # The first trial ends only after all others have.
+        if first:
+            assert others.wait(60)
+        with lock:
+            ended.append(params["x"])
+            if len(ended) == 63:
+                others.set()
+        return {"log_loss": (params["x"] - 1.5) ** 2}
+
+    records = tpe_search(trial, space, 64, 8, seed=3, repeatable=False)
+    assert [r["trial_id"] for r in records] == list(range(1, 65))
+    assert ended[-1] == started[0] and sorted(ended) == sorted(r["x"] for r in records)
+    assert best_trial(records)["log_loss"] < 0.05
+
+
 def test_propose_quantises():
     rng = np.random.default_rng(0)
     dim = Dimension("n", "quniform", 50, 500, 10)
