@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import churn
+from churnlake.operators.correlation import correlations
 from churnlake.operators.sampling import head_by_key, sample_fraction, stratified_split
+from churnlake.operators.segments import raised_segments
 from churnlake.plans.base_tables import enriched_customers
 
 # Attributes profiled against churn: demographics, flags and categories.
@@ -31,6 +35,8 @@ CHURN_RATE_COLUMNS = [
 from churnlake.functions.hashing import portable_hash_sql
 from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL
 
+CORRELATED_COLUMNS = sorted([*churn.NUMERIC_FEATURES, *churn.BOOLEAN_FEATURES, churn.LABEL])
+
 
 def rate_by_value(df: DataFrame, cols: list[str], label: str) -> DataFrame:
     """Rows and positives per (column, value as text), NULL being its own value.
@@ -61,11 +67,15 @@ def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_by_value(enriched_customers(spark, data_dir), CHURN_RATE_COLUMNS, churn.LABEL)
 
 
+def tenure_band(band: int = 12) -> Column:
+    """First month of the tenure band a customer is in."""
+    return (F.floor(F.col(churn.TENURE) / band) * band).cast("int")
+
+
 def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str, band: int = 12) -> DataFrame:
     """Churn rate and mean bill per yearly tenure band (NULL tenure is its own band)."""
     e = enriched_customers(spark, data_dir)
-    start = (F.floor(F.col(churn.TENURE) / band) * band).cast("int")
-    return e.groupBy(start.alias("band_start")).agg(
+    return e.groupBy(tenure_band(band).alias("band_start")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col(churn.LABEL) == 1).alias("churners"),
         (F.count_if(F.col(churn.LABEL) == 1) / F.count(F.lit(1))).alias("churn_rate"),
@@ -73,6 +83,18 @@ def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str, band: int = 12
     )
 
 
+def find_churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of up to three attributes whose customers churn more than each part of them."""
+    attributes = {c: F.col(c) for c in CHURN_RATE_COLUMNS} | {"tenure_band": tenure_band()}
+    found = raised_segments(enriched_customers(spark, data_dir), attributes, F.col(churn.LABEL) == 1)
+    return found.withColumnsRenamed({"rows": "customers", "positives": "churners", "rate": "churn_rate"})
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the numeric and boolean features go together, and with churn."""
+    return correlations(enriched_customers(spark, data_dir), CORRELATED_COLUMNS)
+
+
 def sample_customers(
     spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = churn.SAMPLE_SEED
 ) -> DataFrame:
@@ -125,6 +147,57 @@ SELECT CAST(floor(tenure / 12) * 12 AS INTEGER) AS band_start, count(*)::BIGINT
 FROM e GROUP BY 1
 """
 
+CHURN_SEGMENTS_SQL = f"""
+WITH e AS ({ENRICHED_CUSTOMERS_SQL}),
+v AS (SELECT customerID, Churn, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in CHURN_RATE_COLUMNS)},
+  CAST(CAST(floor(tenure / 12) * 12 AS INTEGER) AS VARCHAR) AS tenure_band FROM e),
+c AS (SELECT customerID, Churn, attribute, attribute || '=' || value AS met
+  FROM v UNPIVOT (value FOR attribute IN ({", ".join(CHURN_RATE_COLUMNS)}, tenure_band))),
+s AS (
+  SELECT [met] AS parts, Churn FROM c
+  UNION ALL
+  SELECT [a.met, b.met], a.Churn FROM c a JOIN c b ON a.customerID = b.customerID AND a.attribute < b.attribute
+  UNION ALL
+  SELECT [a.met, b.met, d.met], a.Churn FROM c a
+  JOIN c b ON a.customerID = b.customerID AND a.attribute < b.attribute
+  JOIN c d ON a.customerID = d.customerID AND b.attribute < d.attribute),
+g AS (SELECT parts, count(*) AS n, count_if(Churn = 1) AS hits FROM s GROUP BY parts),
+p AS (
+  SELECT parts, n, hits, unnest(CASE len(parts)
+    WHEN 2 THEN [parts[1:1], parts[2:2]]
+    ELSE [parts[1:2], parts[2:3], [parts[1], parts[3]]] END) AS part
+  FROM g WHERE len(parts) > 1),
+r AS (
+  SELECT p.parts, p.n, p.hits, g.n AS part_n, g.hits AS part_hits FROM p JOIN g ON p.part = g.parts
+  UNION ALL
+  SELECT parts, n, hits, (SELECT count(*) FROM e), (SELECT count_if(Churn = 1) FROM e) FROM g WHERE len(parts) = 1)
+SELECT array_to_string(parts, ' & ') AS segment, len(parts)::INTEGER AS conditions, n::BIGINT AS customers,
+  hits::BIGINT AS churners, hits / n AS churn_rate, hits / n - max(part_hits / part_n) AS gain
+FROM r WHERE n * 100 >= (SELECT count(*) FROM e)
+GROUP BY parts, n, hits
+HAVING bool_and(hits * part_n > part_hits * n)
+  AND hits * (SELECT count(*) FROM e) > n * (SELECT count_if(Churn = 1) FROM e)
+"""
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH e AS ({ENRICHED_CUSTOMERS_SQL}),
+v AS MATERIALIZED (SELECT {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in CORRELATED_COLUMNS)} FROM e),
+pairs AS ({" UNION ALL ".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, {a} AS x, {b} AS y FROM v"
+    for a, b in combinations(CORRELATED_COLUMNS, 2)
+)}),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY column_a, column_b ORDER BY x)
+      + (count(*) OVER (PARTITION BY column_a, column_b, x) - 1) / 2 AS rank_x,
+    rank() OVER (PARTITION BY column_a, column_b ORDER BY y)
+      + (count(*) OVER (PARTITION BY column_a, column_b, y) - 1) / 2 AS rank_y
+  FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT column_a, column_b, count(*)::BIGINT AS rows,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rank_x, rank_y) END AS spearman
+FROM ranked GROUP BY column_a, column_b
+"""
+
 SAMPLE_CUSTOMERS_SQL = f"""
 WITH e AS ({ENRICHED_CUSTOMERS_SQL})
 SELECT * FROM e WHERE {portable_hash_sql(churn.SAMPLE_SEED, 'customerID')} < 0.05

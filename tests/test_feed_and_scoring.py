@@ -23,6 +23,8 @@ CASES = [
     (cf.population_stability_by_month, cf.POPULATION_STABILITY_BY_MONTH_SQL),
     (ex.churn_rate_by_category, ex.CHURN_RATE_BY_CATEGORY_SQL),
     (ex.churn_rate_by_tenure_band, ex.CHURN_RATE_BY_TENURE_BAND_SQL),
+    (ex.find_churn_segments, ex.CHURN_SEGMENTS_SQL),
+    (ex.feature_correlations, ex.FEATURE_CORRELATIONS_SQL),
     (ex.sample_customers, ex.SAMPLE_CUSTOMERS_SQL),
     (ex.split_train_validation, ex.SPLIT_TRAIN_VALIDATION_SQL),
     (ex.explain_split_sample, ex.EXPLAIN_SPLIT_SAMPLE_SQL),
