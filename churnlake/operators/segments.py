@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def subsets(items: Column, size: int) -> Column:
-    """All choices of ``size`` elements of an array, each in the array's order."""
+def subsets(items: Column, size: int, base: int) -> Column:
+    """All choices of ``size`` elements of an array of numbers below ``base``, each packed as one number."""
     if size == 1:
-        return F.transform(items, lambda item: F.array(item))
+        return items
     return F.flatten(
         F.transform(
             items,
             lambda item, at: F.transform(
-                subsets(F.slice(items, at + 2, F.size(items)), size - 1),
-                lambda later: F.concat(F.array(item), later),
+                subsets(F.slice(items, at + 2, F.size(items)), size - 1, base), lambda later: later * base + item
             ),
         )
     )
@@ -51,24 +50,38 @@ def raised_segments(
         .where(F.col("n") * 100 >= total * least_percent)
         .collect()
     )
+    # Conditions are numbered from 1 by attribute, and a segment is one number made of theirs.
+    common.sort(key=lambda row: (row.name, row.value))
+    base = len(common) + 1
+    if base**most >= 1 << 63:
+        raise ValueError(f"{len(common)} values are too many to combine {most} of them; raise least_percent")
     conditions = []
     for name in names:
-        own = [row.value for row in common if row.name == name]
-        conditions.append(F.when(F.col(name).isin(own), F.concat(F.lit(f"{name}="), F.col(name))))
-    met = profiles.select("n", "hits", F.array_compact(F.array(*conditions)).alias("met"))
-    everything = F.array(F.array().cast("array<string>"))
+        own = [(row.value, k) for k, row in enumerate(common, 1) if row.name == name]
+        if own:
+            numbers = F.create_map(*[F.lit(x) for value, k in own for x in (value, k)])
+            conditions.append(F.try_element_at(numbers, F.col(name)).cast("bigint"))
+    met = F.array_compact(F.array(*conditions)) if conditions else F.array().cast("array<bigint>")
+    everything = F.array(F.lit(0).cast("bigint"))
+    choices = F.concat(everything, *[subsets(F.col("met"), k + 1, base) for k in range(most)])
+    texts = F.array(*[F.lit(f"{row.name}={row.value}") for row in common]).cast("array<string>")
+    numbers = F.array(*[F.expr(f"segment div {base**k} % {base}") for k in range(most)])
     counts = (
-        met.select("n", "hits", F.explode(F.concat(everything, *[subsets(F.col("met"), k + 1) for k in range(most)])).alias("parts"))
-        .groupBy("parts")
+        profiles.select("n", "hits", met.alias("met"))
+        .select("n", "hits", F.explode(choices).alias("segment"))
+        .groupBy("segment")
         .agg(F.sum("n").alias("rows"), F.sum("hits").alias("positives"))
         .where(F.col("rows") * 100 >= total * least_percent)
+        .withColumn("parts", F.filter(numbers, lambda k: k > 0))
+        .drop("segment")
     )
     less = F.transform(
         F.sequence(F.lit(1), F.size("parts")),
         lambda at: F.concat(F.slice("parts", 1, at - 1), F.slice("parts", at + 1, F.size("parts"))),
     )
     # All rows are compared too, but are a part of single conditions only.
-    compared = counts.where(F.size("parts") > 0).withColumn("part", F.explode(F.array_union(less, everything)))
+    all_rows = F.array(F.array().cast("array<bigint>"))
+    compared = counts.where(F.size("parts") > 0).withColumn("part", F.explode(F.array_union(less, all_rows)))
     parts = counts.select(F.col("parts").alias("part"), F.col("rows").alias("part_n"), F.col("positives").alias("part_hits"))
     above = F.col("positives").cast("decimal(19)") * F.col("part_n") > F.col("part_hits").cast("decimal(19)") * F.col("rows")
     is_part = F.size("part") == F.size("parts") - 1
@@ -79,7 +92,7 @@ def raised_segments(
         .agg(F.every(above).alias("above"), F.max(F.when(is_part, F.col("part_hits") / F.col("part_n"))).alias("highest"))
         .where("above")
         .select(
-            F.array_join("parts", " & ").alias("segment"),
+            F.array_join(F.transform("parts", lambda k: F.element_at(texts, k.cast("int"))), " & ").alias("segment"),
             F.size("parts").alias("conditions"),
             "rows",
             "positives",
