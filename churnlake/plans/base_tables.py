@@ -377,18 +377,19 @@ PROFILE_BASE_TABLES_SQL = (
 
 
 def ingest_customer_csv(
-    spark: SparkSession, csv_path: str, database: str | None = None
+    spark: SparkSession, csv_path: str, database: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Load a CSV export of the customer file into the base tables.
 
     The CSV is read with the export's declared schema (no inference pass),
-    keeping leading and trailing spaces so that blank totals stay blank, and
-    allowing quoted values that span lines. The rest is
+    keeping leading and trailing spaces so that blank totals stay blank. With
+    ``multi_line``, quoted values may span lines, but then each file is read by
+    one task; without it, large files are split. The rest is
     :func:`ingest_customer_extract`'s work on those rows.
     """
     database = catalog.own_database(database)
     from churnlake.sources.files import csv_scan
     from churnlake.sources.schemas import CUSTOMER_EXTRACT
 
-    raw = csv_scan(spark, csv_path, CUSTOMER_EXTRACT, multiLine="true", nanValue="NaN")
+    raw = csv_scan(spark, csv_path, CUSTOMER_EXTRACT, multiLine=str(multi_line).lower(), nanValue="NaN")
     return _ingest_rows(spark, raw, database)
