@@ -35,7 +35,8 @@ def raised_segments(
     A segment is never larger than its parts, so only values that have enough rows
     themselves are combined: at most ``100 / least_percent`` for each attribute, whatever the
     number of rows. Equal rows are counted first, then each combination adds to the
-    counts of its own segments.
+    counts of its own segments. Raises ValueError where the combinations of ``most``
+    values don't fit a 64-bit number.
     """
     names = sorted(attributes)
     values = rows.select(*[attributes[name].cast("string").alias(name) for name in names], positive.alias("positive"))
