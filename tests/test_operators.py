@@ -234,3 +234,28 @@ def test_split_with_as_many_classes_as_rows(spark):
     found = parts.groupBy("n", "a").count().collect()
     # Two rows share evenly; of single rows, the smaller labels fill the total.
     assert sorted(map(tuple, found)) == [(1, 0, 25_000), (1, 1, 25_000), (2, 1, 50_000)]
+
+
+def test_many_categories_become_sparse_vectors(spark):
+    from pyspark.ml.classification import LogisticRegression
+
+    from churnlake.operators.categories import CategoryEncoder, CategoryEncoderModel
+
+    n = 100_000
+    code = F.format_string("code %06d", F.col("id"))
+    rows = spark.range(n).select("id", code.alias("code"), F.when(F.col("id") % 3 > 0, F.lit("x")).alias("a b.c"))
+    model = CategoryEncoder(inputCols=["code", "a b.c"], outputCol="v").fit(rows)
+    path = f"{model.getOrDefault('vocabulary')}-model"
+    model.save(path)
+    model = CategoryEncoderModel.load(path)
+    encoded = model.transform(rows)
+    assert encoded.columns == ["id", "code", "a b.c", "v"]
+    # "a b.c" comes first, with the empty string for NULL; then the codes.
+    for r in encoded.where("id IN (0, 7, 99999)").collect():
+        assert (r.v.size, list(r.v.indices), list(r.v.values)) == (n + 2, [int(r.id % 3 > 0), r.id + 2], [1.0, 1.0])
+    assert encoded.select("id").distinct().count() == n
+    new = spark.createDataFrame([("unseen", "x"), ("code 000001", "unseen"), (None, "unseen")], "code string, `a b.c` string")
+    assert [list(r.v.indices) for r in model.transform(new).orderBy("code").collect()] == [[], [3], [1]]
+    labelled = encoded.withColumn("label", (F.col("id") % 3 > 0).cast("double"))
+    fitted = LogisticRegression(featuresCol="v", maxIter=5).fit(labelled)
+    assert fitted.transform(labelled).where("prediction = label").count() == n
