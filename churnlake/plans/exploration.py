@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import churn
+from churnlake.operators.categories import CategoryEncoder, indicator_vector
 from churnlake.operators.correlation import correlations
 from churnlake.operators.sampling import head_by_key, sample_fraction, stratified_split
 from churnlake.operators.segments import raised_segments
@@ -35,6 +39,8 @@ CHURN_RATE_COLUMNS = [
 from churnlake.functions.hashing import portable_hash_sql
 from churnlake.plans.base_tables import ENRICHED_CUSTOMERS_SQL
 
+#: Services whose combinations are compared.
+BUNDLED_SERVICES = ["PhoneService", "MultipleLines", "InternetService", *churn.OPTIONAL_SERVICES]
 CORRELATED_COLUMNS = sorted([*churn.NUMERIC_FEATURES, *churn.BOOLEAN_FEATURES, churn.LABEL])
 
 
@@ -90,6 +96,46 @@ def find_churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"rows": "customers", "positives": "churners", "rate": "churn_rate"})
 
 
+def service_bundle() -> Column:
+    """A customer's combination of services as text; services that are NULL are left out."""
+    return F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in BUNDLED_SERVICES])
+
+
+def service_bundle_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each combination of services changes the odds of churn, apart from contract and tenure.
+
+    ``effect`` is added to the log odds of churn. A logistic regression has one weight for each
+    combination, contract term and year of tenure, all drawn towards 0 by a standard normal prior.
+    So a combination that few customers have needs strong evidence to stand out.
+    """
+    rows = enriched_customers(spark, data_dir).where(F.col(churn.LABEL).isNotNull())
+    rows = rows.select(churn.LABEL, service_bundle().alias("bundle"), churn.CONTRACT, tenure_band().alias("band"))
+    # Equal customers become one weighted row, so the fit passes over few rows.
+    kinds = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("customers"))
+    encoder = CategoryEncoder(inputCols=["bundle", churn.CONTRACT, "band"], outputCol="features").fit(kinds)
+    ready = encoder.transform(kinds).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = ready.groupBy("bundle").agg(
+            F.sum("customers").cast("bigint").alias("customers"),
+            F.sum(F.col("customers") * F.col(churn.LABEL)).cast("bigint").alias("churners"),
+        ).checkpoint()
+        total = counts.agg(F.sum("customers")).first()[0]
+        if total is None:
+            return counts.selectExpr("*", "CAST(NULL AS DOUBLE) AS churn_rate", "CAST(NULL AS DOUBLE) AS effect")
+        fit = LogisticRegression(
+            labelCol=churn.LABEL, weightCol="customers", family="binomial", regParam=1 / total, standardization=False, maxIter=500, tol=1e-9
+        ).fit(ready)
+    finally:
+        ready.unpersist()
+    # The score of a vector that holds one combination alone is its weight and the intercept.
+    alone = indicator_vector(encoder.getOrDefault("size"), F.array("position"))
+    bundles = encoder.values(kinds).where("column = 'bundle'").select(F.col("value").alias("bundle"), alone.alias("features"))
+    score = vector_to_array("rawPrediction")[1]
+    effects = fit.transform(bundles).select("bundle", (score - F.lit(float(fit.intercept))).alias("effect"))
+    rate = F.col("churners") / F.col("customers")
+    return counts.join(effects, "bundle").select("bundle", "customers", "churners", rate.alias("churn_rate"), "effect")
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the numeric and boolean features go together, and with churn."""
     return correlations(enriched_customers(spark, data_dir), CORRELATED_COLUMNS)
@@ -235,3 +281,10 @@ INPUT_EXAMPLE_SQL = f"""
 WITH e AS ({ENRICHED_CUSTOMERS_SQL})
 SELECT * EXCLUDE (Churn) FROM e ORDER BY customerID LIMIT 100
 """
+
+#: The combinations of services and their customers, without the fitted effect.
+SERVICE_BUNDLES_SQL = f"""
+SELECT concat_ws(', ', {", ".join(f"'{c}=' || CAST({c} AS VARCHAR)" for c in BUNDLED_SERVICES)}) AS bundle,
+  count(*) AS customers, count_if(Churn = 1) AS churners, count_if(Churn = 1) / count(*) AS churn_rate
+FROM ({ENRICHED_CUSTOMERS_SQL}) WHERE Churn IS NOT NULL GROUP BY ALL
+"""
