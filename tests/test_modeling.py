@@ -245,3 +245,38 @@ def test_trial_results_do_not_depend_on_concurrency_or_order(spark):
         runner.release()
     assert serial == together
     assert all(r["log_loss"] >= 0 and 0 <= r["accuracy"] <= 1 for r in serial)
+
+
+def _free_text_rows(spark, n=400):
+    """Rows whose category is free text in every other row, different each time; made up for the test."""
+    rows = [
+        (f"k{i}", None if i % 50 == 0 else f"typed {i}" if i % 2 else "card" if i % 3 else "cash", i % 3 == 0,
+         None if i % 7 == 0 else float(i % 11), int(i % 3 == 0 or i % 11 > 7))
+        for i in range(n)
+    ]
+    return spark.createDataFrame(rows, "k string, c string, b boolean, n double, label int")
+
+
+def test_scaling_of_indicators_follows_from_their_counts(spark):
+    train = _free_text_rows(spark, 60)
+    encoder = TabularEncoder(booleanCols=["b"], numericCols=["n"], categoricalCols=["c"]).fit(train)
+    read = Standardizer(inputCols=encoder.output_columns()).fit(encoder.transform(train))
+    counted = Standardizer().fit_encoded(encoder, train)
+    assert counted.getOrDefault("inputCols") == read.getOrDefault("inputCols")
+    for moments in ("centers", "scales"):
+        assert counted.getOrDefault(moments) == pytest.approx(read.getOrDefault(moments), rel=1e-12)
+
+
+def test_free_text_does_not_widen_the_trees(spark):
+    from churnlake.operators.model import fit_with_preprocessing
+
+    train = _free_text_rows(spark).repartition(1).sortWithinPartitions("k")
+    params = {"n_estimators": 5, "learning_rate": 0.3, "max_depth": 4, "min_child_weight": 1.0}
+    model = model_pipeline(train, ["b"], ["n"], ["c"], params, "label", 1)
+    # Both booleans, the number, and the three categories that four rows or more have: "", card and cash.
+    assert model.stages[-2].numFeatures == 6
+    every = fit_preprocessing(train, ["b"], ["n"], ["c"])
+    wide = fit_with_preprocessing(every, every.transform(train), params, "label", 1)
+    assert wide.stages[-2].numFeatures > 200
+    a, b = ({r.k: r.probability for r in m.transform(train).collect()} for m in (model, wide))
+    assert a == pytest.approx(b, abs=1e-12)
