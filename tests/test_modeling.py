@@ -257,6 +257,24 @@ def _free_text_rows(spark, n=400):
     return spark.createDataFrame(rows, "k string, c string, b boolean, n double, label int")
 
 
+def test_features_as_rows_equal_features_as_columns(spark):
+    train = _free_text_rows(spark, 60)
+    prep = fit_preprocessing(train, ["b"], ["n"], ["c"])
+    encoder, scaler = prep.stages[:2]
+    columns = encoder.output_columns()
+    unseen = spark.createDataFrame([("x", "never typed", None, float("nan"), 0)], train.schema)
+    rows = train.unionByName(unseen)
+    encoded = encoder.transform(rows)
+    entries = encoder.entries(rows, "k")
+    for wide, long in [
+        (encoded, entries),
+        (scaler.transform(encoded), entries.withColumn("value", scaler.scaled_entry("position", "value"))),
+    ]:
+        expected = {(r.k, i + 1): r[c] for r in wide.collect() for i, c in enumerate(columns)}
+        found = long.collect()
+        assert len(found) == len(expected) and {(r.k, r.position): r.value for r in found} == expected
+
+
 def test_scaling_of_indicators_follows_from_their_counts(spark):
     train = _free_text_rows(spark, 60)
     encoder = TabularEncoder(booleanCols=["b"], numericCols=["n"], categoricalCols=["c"]).fit(train)
