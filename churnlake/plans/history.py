@@ -1,8 +1,9 @@
 """Jobs over time: service history, point-in-time training rows, survival and delays.
 
 One business account holds a large share of the feed. Jobs that follow a customer
-through time therefore work per customer and day, and carry results from day to
-day over one summary row for each, so that no task sorts all records of a customer.
+through time therefore take the records of such an account day by day, and carry results
+from day to day over one summary row for each, so that no task sorts them all. The records of any
+other customer are followed in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake import churn
+from churnlake.operators.latest import with_part
 from churnlake.plans.base_tables import (
     CLEANED_CUSTOMERS_SQL,
     ENRICHED_CUSTOMERS_SQL,
@@ -103,57 +105,63 @@ def build_service_trend_features(spark: SparkSession, data_dir: str, database: s
 # ---------------------------------------------------------------- history
 
 
-def service_periods(changes: DataFrame) -> DataFrame:
+def service_periods(changes: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     """Periods in which a customer's services and contract stayed the same.
 
     ``changes`` has the key, ``changed_at``, ``change_id`` and the state columns. Of
     records with equal ``changed_at`` the one with the largest ``change_id`` counts;
-    NULL keys are skipped.
+    NULL keys are skipped. Busy customers are looked for in ``feed``, if given, which
+    saves computing ``changes`` for it.
     """
-    day = [churn.KEY, "day"]
-    in_day = Window.partitionBy(*day).orderBy("changed_at", "change_id")
-    by_day = Window.partitionBy(churn.KEY).orderBy("day")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, -1)
-
+    part = [churn.KEY, "part"]
+    whole = Window.partitionBy(*part)
+    in_part = whole.orderBy("changed_at", "change_id")
+    by_part = Window.partitionBy(churn.KEY).orderBy("part")
+    so_far = by_part.rowsBetween(Window.unboundedPreceding, -1)
+
+    known = changes.where(F.col(churn.KEY).isNotNull()).select(
+        churn.KEY, "changed_at", "change_id", F.struct(*STATE_COLUMNS).alias("state")
+    )
     records = (
-        changes.where(F.col(churn.KEY).isNotNull())
-        .select(
-            churn.KEY,
-            day_number("changed_at").alias("day"),
-            "changed_at",
-            "change_id",
-            F.struct(*STATE_COLUMNS).alias("state"),
-        )
-        .withColumn("next_at", F.lead("changed_at").over(in_day))
+        with_part(known, churn.KEY, day_number("changed_at"), feed)
+        .withColumn("next_at", F.lead("changed_at").over(in_part))
         .where(~F.col("next_at").eqNullSafe(F.col("changed_at")))
-        .withColumns({"number": F.row_number().over(in_day), "before": F.lag("state").over(in_day)})
-    )
-    days = (
-        records.where("next_at IS NULL")
         .withColumns(
             {
-                "day_before": F.lag("state").over(by_day),
-                "earlier": F.coalesce(F.sum("number").over(so_far), F.lit(0)),
-                "total": F.sum("number").over(Window.partitionBy(churn.KEY)),
+                "number": F.row_number().over(in_part),
+                "before": F.lag("state").over(in_part),
+                "own_total": F.count("*").over(whole),
             }
         )
-        .select(*day, "day_before", "earlier", "total")
     )
-    before = F.when(F.col("number") == 1, F.col("day_before")).otherwise(F.col("before"))
+    # Only busy customers have parts, and so rows here.
+    parts = records.where("next_at IS NULL AND part IS NOT NULL").select(
+        *part,
+        F.lag("state").over(by_part).alias("part_before"),
+        F.sum("number").over(so_far).alias("earlier"),
+        F.sum("number").over(Window.partitionBy(churn.KEY)).alias("all_total"),
+    )
+    before = F.when(F.col("number") == 1, F.col("part_before")).otherwise(F.col("before"))
+    place = F.coalesce("earlier", F.lit(0)) + F.col("number")
     opening = (
-        records.join(days, day)
+        records.join(parts, part, "left")
         .where(~F.col("state").eqNullSafe(before))
-        .withColumn("place", F.col("earlier") + F.col("number"))
-        .select(*day, "state", "total", F.struct("changed_at", "place").alias("start"))
+        .select(
+            *part,
+            "state",
+            F.coalesce("all_total", "own_total").alias("total"),
+            F.struct("changed_at", place.alias("place")).alias("start"),
+        )
     )
     following = (
-        opening.groupBy(*day)
+        opening.where("part IS NOT NULL")
+        .groupBy(*part)
         .agg(F.min("start").alias("first"))
-        .select(*day, F.lead("first").over(by_day).alias("day_after"))
+        .select(*part, F.lead("first").over(by_part).alias("part_after"))
     )
-    next_start = F.coalesce(F.lead("start").over(Window.partitionBy(*day).orderBy("start")), "day_after")
+    next_start = F.coalesce(F.lead("start").over(whole.orderBy("start")), "part_after")
     return (
-        opening.join(following, day)
+        opening.join(following, part, "left")
         .withColumn("next", next_start)
         .select(
             churn.KEY,
@@ -174,7 +182,8 @@ def service_history(spark: SparkSession, data_dir: str, database: str | None = N
     database = catalog.own_database(database)
     catalog.create_database(spark, database)
     name = qualified(database, SERVICE_HISTORY)
-    catalog.table_overwrite(service_periods(service_features_of_changes(spark, data_dir)), name)
+    changes = service_features_of_changes(spark, data_dir)
+    catalog.table_overwrite(service_periods(changes, read_table(spark, data_dir, FEED)), name)
     return spark.table(name)
 
 

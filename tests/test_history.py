@@ -47,3 +47,42 @@ def test_no_rows_without_a_saved_model(spark, scratch_dir):
     customers = spark.createDataFrame([("a", 1)], "customerID string, Churn int")
     found = sc.score_from_bundle(spark, f"{scratch_dir}/nothing", customers)
     assert found.columns == ["customerID", "Churn", "probability", "prediction"] and found.count() == 0
+
+
+def test_only_busy_customers_are_followed_in_parts(spark):
+    """One customer has a third of the records; those of any other stay together, and all periods are right."""
+    from itertools import groupby
+
+    from churnlake.operators.latest import with_part
+
+    others = {c: F.lit(None).cast("string") for c in hs.STATE_COLUMNS if c != "Contract"}
+    number = F.col("change_id")
+    changes = spark.range(9000).select(
+        F.col("id").alias("change_id"),
+        F.when(F.col("id") % 3 == 0, "busy").otherwise(F.concat(F.lit("c"), F.col("id") % 2500)).alias("customerID"),
+        F.timestamp_seconds(number * 601 % 400_000).alias("changed_at"),
+        (F.hash(number) % 2).alias("Contract"),
+    ).withColumns(others)
+    parts = with_part(changes, "customerID", hs.day_number("changed_at"))
+    held = {r.customerID: r.n for r in parts.groupBy("customerID").agg(F.count_distinct("part").alias("n")).collect()}
+    assert held.pop("busy") == 5
+    assert sum(n == 0 for n in held.values()) > 1000
+
+    rows = sorted((r.customerID, r.changed_at, r.change_id, r.Contract) for r in changes.collect())
+    wanted = []
+    for customer, own in groupby(rows, lambda r: r[0]):
+        counted = list({r[1]: r for r in own}.values())
+        periods = [(start, len(list(group))) for start, group in _runs(counted)]
+        ends = [start for start, _ in periods[1:]] + [None]
+        wanted += [(customer, start, end, n) for (start, n), end in zip(periods, ends)]
+    got = hs.service_periods(changes).select("customerID", "valid_from", "valid_to", "records").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[:2]) == wanted
+
+
+def _runs(records):
+    """Neighbouring records with equal contracts, with the time of the first."""
+    from itertools import groupby
+
+    for _, group in groupby(records, lambda r: r[3]):
+        group = list(group)
+        yield group[0][1], group
