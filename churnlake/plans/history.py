@@ -198,7 +198,7 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = cleaned_customers(spark, data_dir).select(churn.KEY, churn.LABEL)
     requests = read_table(spark, data_dir, REQUESTS).distinct().join(labels, churn.KEY)
     feed = read_table(spark, data_dir, FEED)
-    delivered = feed.groupBy(*[c for c in feed.columns if c != "received_at"]).agg(
+    delivered = feed.repartition("change_id").groupBy(*[c for c in feed.columns if c != "received_at"]).agg(
         F.min("received_at").alias("received_at")
     )
     record = F.struct("changed_at", "change_id", *churn.SERVICE_FEATURE_COLUMNS)
@@ -208,21 +208,23 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     own = [c for c in requests.columns if c != churn.KEY]
     asked = requests.select(churn.KEY, F.col("requested_at").alias("at"), F.struct(*own).alias("request"))
 
-    day = [churn.KEY, "day"]
-    events = known.unionByName(asked, allowMissingColumns=True).withColumn("day", day_number("at"))
-    earlier_days = Window.partitionBy(churn.KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        events.groupBy(*day)
+    part = [churn.KEY, "part"]
+    events = with_part(known.unionByName(asked, allowMissingColumns=True), churn.KEY, day_number("at"), feed)
+    earlier_parts = Window.partitionBy(churn.KEY).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # Only busy customers have parts, and so rows here.
+    parts = (
+        events.where("part IS NOT NULL")
+        .groupBy(*part)
         .agg(F.max("record").alias("latest"))
-        .select(*day, F.max("latest").over(earlier_days).alias("days_before"))
+        .select(*part, F.max("latest").over(earlier_parts).alias("parts_before"))
     )
     # The default frame takes in all events of the same instant, whatever their order.
-    same_day = F.max("record").over(Window.partitionBy(*day).orderBy("at"))
+    same_part = F.max("record").over(Window.partitionBy(*part).orderBy("at"))
     return (
-        events.withColumn("same_day", same_day)
+        events.withColumn("same_part", same_part)
         .where("request IS NOT NULL")
-        .join(days, day)
-        .withColumn("features", F.greatest("same_day", "days_before"))
+        .join(parts, part, "left")
+        .withColumn("features", F.greatest("same_part", "parts_before"))
         .select("request.*", churn.KEY, "features.*")
         .select(
             "request_id",
