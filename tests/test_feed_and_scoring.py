@@ -84,3 +84,10 @@ def test_stability_index_is_non_negative_and_banded(spark):
     for r in rows:
         assert r.psi >= 0
         assert r.shift == ("stable" if r.psi < 0.1 else "moderate" if r.psi < 0.25 else "major")
+
+
+def test_feature_history_deals_records_before_it_compares_them(spark, capsys):
+    """Otherwise a task would keep all rows that it reads in memory."""
+    cf.service_features_of_changes(spark, data_dir("sf0.01")).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.rindex("HashAggregate") < plan.rindex("Exchange")
