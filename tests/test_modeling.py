@@ -298,3 +298,20 @@ def test_free_text_does_not_widen_the_trees(spark):
     assert wide.stages[-2].numFeatures > 200
     a, b = ({r.k: r.probability for r in m.transform(train).collect()} for m in (model, wide))
     assert a == pytest.approx(b, abs=1e-12)
+
+
+def test_sparse_features_differ_by_a_constant_only(spark):
+    from churnlake.operators.model import fit_sparse_preprocessing
+
+    train = _free_text_rows(spark, 60)
+    unseen = spark.createDataFrame([("x", "never typed", None, float("nan"), 0)], train.schema)
+    rows = train.unionByName(unseen)
+    dense, sparse = (
+        {r.k: r.features for r in fit(train, ["b"], ["n"], ["c"]).transform(rows).collect()}
+        for fit in (fit_preprocessing, fit_sparse_preprocessing)
+    )
+    shift = dense["x"].toArray() - sparse["x"].toArray()
+    for k, vector in sparse.items():
+        assert dense[k].toArray() - vector.toArray() == pytest.approx(shift, abs=1e-12)
+        # One place each for the boolean, the number and the category, however many categories there are.
+        assert len(vector) > 30 and len(vector.indices) <= 3
