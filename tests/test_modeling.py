@@ -315,3 +315,19 @@ def test_sparse_features_differ_by_a_constant_only(spark):
         assert dense[k].toArray() - vector.toArray() == pytest.approx(shift, abs=1e-12)
         # One place each for the boolean, the number and the category, however many categories there are.
         assert len(vector) > 30 and len(vector.indices) <= 3
+
+
+def test_encoding_before_mixing_keeps_the_attributions(spark):
+    from churnlake.operators import explain
+
+    train = _free_text_rows(spark, 100)
+    params = {"n_estimators": 3, "learning_rate": 0.3, "max_depth": 3, "min_child_weight": 1.0}
+    model = model_pipeline(train, ["b"], ["n"], ["c"], params, "label", 1)
+    rows, background = train.where("k < 'k3'"), train.where("k in ('k50', 'k61', 'k72')")
+    raw, encoded = (
+        {(r.k, r.feature): (r.phi, r.base_value, r.prediction) for r in values(model, rows, background, "k", ["b", "n", "c"]).collect()}
+        for values in (explain.shapley_values, md.encoded_shapley_values)
+    )
+    assert raw.keys() == encoded.keys() and len({phi for phi, *_ in raw.values()}) > 3
+    for at, figures in raw.items():
+        assert encoded[at] == pytest.approx(figures, abs=1e-12)
