@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake import churn
-from churnlake.operators.latest import with_part
+from churnlake.operators.latest import deal_records, with_part
 from churnlake.plans.base_tables import (
     CLEANED_CUSTOMERS_SQL,
     ENRICHED_CUSTOMERS_SQL,
@@ -198,7 +198,7 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = cleaned_customers(spark, data_dir).select(churn.KEY, churn.LABEL)
     requests = read_table(spark, data_dir, REQUESTS).distinct().join(labels, churn.KEY)
     feed = read_table(spark, data_dir, FEED)
-    delivered = feed.repartition("change_id").groupBy(*[c for c in feed.columns if c != "received_at"]).agg(
+    delivered = deal_records(feed, "change_id").groupBy(*[c for c in feed.columns if c != "received_at"]).agg(
         F.min("received_at").alias("received_at")
     )
     record = F.struct("changed_at", "change_id", *churn.SERVICE_FEATURE_COLUMNS)

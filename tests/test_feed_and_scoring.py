@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlake import churn
+from churnlake.operators import latest
 from churnlake.plans import change_feed as cf
 from churnlake.plans import exploration as ex
 from churnlake.plans import scoring as sc
@@ -91,3 +93,23 @@ def test_feature_history_deals_records_before_it_compares_them(spark, capsys):
     cf.service_features_of_changes(spark, data_dir("sf0.01")).explain()
     plan = capsys.readouterr().out
     assert 0 < plan.rindex("HashAggregate") < plan.rindex("Exchange")
+
+
+def test_more_records_make_more_tasks_not_larger_ones(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(latest, "TASK_RECORDS", 50, raising=False)
+    texts = [F.lit("No").alias(c) for c in churn.SERVICE_COLUMNS if c not in (churn.TENURE, churn.MONTHLY_CHARGES)]
+    feed = spark.range(2000).select(
+        F.col("id").alias("change_id"),
+        F.lit("a").alias(churn.KEY),
+        F.timestamp_seconds("id").alias("changed_at"),
+        F.timestamp_seconds("id").alias("received_at"),
+        F.lit(1).alias(churn.TENURE),
+        F.lit(1.0).alias(churn.MONTHLY_CHARGES),
+        *texts,
+    )
+    # Every record is delivered twice.
+    feed.union(feed).write.parquet(f"{scratch_dir}/many_records/service_changes.parquet")
+    found = cf.service_features_of_changes(spark, f"{scratch_dir}/many_records")
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 2000
+    assert max(sizes) < 100
