find_churn_segments: compute the customers once, shuffle short profiles

Symptom: find_churn_segments shuffled 21 MB for 30,368 customer rows (0.6 MB of Parquet).
Evidence: The customer table was cleaned and shuffled anew for the total, for the common values and for the segment counts, and all segments were counted twice, once for each side of the join with their parts. Profiles were shuffled as 17 texts.
Fix: Keep the attribute columns on disk while the search runs, shuffle each profile as the numbers of its common values, count the segments once, and broadcast these counts, whose number doesn't depend on the number of rows.
Effect: at 1 GB of input CPU 1468 -> 688 s, shuffle 1.71 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 58 -> 32 s, peak JVM execution memory of a task 365 -> 102 MB; at 6 GB of input CPU 3377 -> 1460 s, shuffle 9.65 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.35 GB, longest task 91 -> 68 s, peak JVM execution memory of a task 629 -> 141 MB; with hot keys, at 1 GB of input CPU 1422 -> 722 s, shuffle 1.71 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 52 -> 33 s, peak JVM execution memory of a task 365 -> 102 MB.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.session import shared_root
+
 
 def subsets(items: Column, size: int, base: int) -> Column:
     """All choices of ``size`` elements of an array of numbers below ``base``, each packed as one number."""
@@ -22,6 +25,38 @@ def subsets(items: Column, size: int, base: int) -> Column:
     )
 
 
+def common_values(values: DataFrame, names: Sequence[str], total: int, least_percent: int) -> list[tuple[str, str]]:
+    """Column and value, in order, wherever at least ``least_percent`` of the ``total`` rows have that value."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in names])
+    counted = values.select(F.inline(pairs)).where("value IS NOT NULL").groupBy("name", "value").agg(F.count("*").alias("n"))
+    return sorted((row.name, row.value) for row in counted.where(F.col("n") * 100 >= total * least_percent).collect())
+
+
+def count_segments(values: DataFrame, names: Sequence[str], common: Sequence[tuple[str, str]], most: int) -> DataFrame:
+    """``rows`` and ``positives`` of each combination of up to ``most`` of the ``common`` values.
+
+    Conditions are numbered from 1 in the order of ``common``, and a ``segment`` is one number
+    made of theirs; that of all rows is 0.
+    """
+    conditions = []
+    for name in names:
+        own = [(value, k) for k, (column, value) in enumerate(common, 1) if column == name]
+        if own:
+            numbers = F.create_map(*[F.lit(x) for value, k in own for x in (value, k)])
+            conditions.append(F.try_element_at(numbers, F.col(name)))
+    # Only the numbers are shuffled, which are far shorter than the texts.
+    met = F.array_compact(F.array(*conditions).cast("array<int>"))
+    profiles = values.groupBy(met.alias("met")).agg(F.count("*").alias("n"), F.count_if("positive").alias("hits"))
+    everything = F.array(F.lit(0).cast("bigint"))
+    choices = F.concat(everything, *[subsets(F.col("met"), k + 1, len(common) + 1) for k in range(most)])
+    return (
+        profiles.withColumn("met", F.col("met").cast("array<bigint>"))
+        .select("n", "hits", F.explode(choices).alias("segment"))
+        .groupBy("segment")
+        .agg(F.sum("n").alias("rows"), F.sum("hits").alias("positives"))
+    )
+
+
 def raised_segments(
     rows: DataFrame, attributes: Mapping[str, Column], positive: Column, most: int = 3, least_percent: int = 1
 ) -> DataFrame:
@@ -34,48 +69,26 @@ def raised_segments(
 
     A segment is never larger than its parts, so only values that have enough rows
     themselves are combined: at most ``100 / least_percent`` for each attribute, whatever the
-    number of rows. Equal rows are counted first, then each combination adds to the
-    counts of its own segments. Raises ValueError where the combinations of ``most``
-    values don't fit a 64-bit number.
+    number of rows. Rows that are equal in these values are counted first, then each combination
+    adds to the counts of its own segments. ``rows`` are computed once and kept on disk
+    meanwhile. Raises ValueError where the combinations of ``most`` values don't fit a 64-bit number.
     """
     names = sorted(attributes)
     values = rows.select(*[attributes[name].cast("string").alias(name) for name in names], positive.alias("positive"))
-    profiles = values.groupBy(*names).agg(F.count("*").alias("n"), F.count_if("positive").alias("hits"))
-    pairs = F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in names])
-    total = profiles.agg(F.sum("n")).first()[0] or 0
-    common = (
-        profiles.select("n", F.inline(pairs))
-        .where("value IS NOT NULL")
-        .groupBy("name", "value")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") * 100 >= total * least_percent)
-        .collect()
-    )
-    # Conditions are numbered from 1 by attribute, and a segment is one number made of theirs.
-    common.sort(key=lambda row: (row.name, row.value))
-    base = len(common) + 1
-    if base**most >= 1 << 63:
-        raise ValueError(f"{len(common)} values are too many to combine {most} of them; raise least_percent")
-    conditions = []
-    for name in names:
-        own = [(row.value, k) for k, row in enumerate(common, 1) if row.name == name]
-        if own:
-            numbers = F.create_map(*[F.lit(x) for value, k in own for x in (value, k)])
-            conditions.append(F.try_element_at(numbers, F.col(name)).cast("bigint"))
-    met = F.array_compact(F.array(*conditions)) if conditions else F.array().cast("array<bigint>")
-    everything = F.array(F.lit(0).cast("bigint"))
-    choices = F.concat(everything, *[subsets(F.col("met"), k + 1, base) for k in range(most)])
-    texts = F.array(*[F.lit(f"{row.name}={row.value}") for row in common]).cast("array<string>")
+    shared_root(rows.sparkSession)
+    values.persist(StorageLevel.DISK_ONLY)
+    try:
+        total = values.count()
+        common = common_values(values, names, total, least_percent)
+        base = len(common) + 1
+        if base**most >= 1 << 63:
+            raise ValueError(f"{len(common)} values are too many to combine {most} of them; raise least_percent")
+        counts = count_segments(values, names, common, most).where(F.col("rows") * 100 >= total * least_percent).checkpoint()
+    finally:
+        values.unpersist()
+    texts = F.array(*[F.lit(f"{name}={value}") for name, value in common]).cast("array<string>")
     numbers = F.array(*[F.expr(f"segment div {base**k} % {base}") for k in range(most)])
-    counts = (
-        profiles.select("n", "hits", met.alias("met"))
-        .select("n", "hits", F.explode(choices).alias("segment"))
-        .groupBy("segment")
-        .agg(F.sum("n").alias("rows"), F.sum("hits").alias("positives"))
-        .where(F.col("rows") * 100 >= total * least_percent)
-        .withColumn("parts", F.filter(numbers, lambda k: k > 0))
-        .drop("segment")
-    )
+    counts = counts.withColumn("parts", F.filter(numbers, lambda k: k > 0)).drop("segment")
     less = F.transform(
         F.sequence(F.lit(1), F.size("parts")),
         lambda at: F.concat(F.slice("parts", 1, at - 1), F.slice("parts", at + 1, F.size("parts"))),
@@ -84,6 +97,8 @@ def raised_segments(
     all_rows = F.array(F.array().cast("array<bigint>"))
     compared = counts.where(F.size("parts") > 0).withColumn("part", F.explode(F.array_union(less, all_rows)))
     parts = counts.select(F.col("parts").alias("part"), F.col("rows").alias("part_n"), F.col("positives").alias("part_hits"))
+    # Each choice of attributes has at most 100 / least_percent segments, however many rows there are.
+    parts = F.broadcast(parts)
     above = F.col("positives").cast("decimal(19)") * F.col("part_n") > F.col("part_hits").cast("decimal(19)") * F.col("rows")
     is_part = F.size("part") == F.size("parts") - 1
     rate = F.col("positives") / F.col("rows")

@@ -35,6 +35,27 @@ def test_no_segments_without_rows_or_values(spark):
     assert segments(spark, [(None, None, 1)] * 3) == {}
 
 
+def counting_rows(spark, df):
+    """The same rows, and a counter of how many of them have been computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    return spark.createDataFrame(df.rdd.map(count), df.schema), seen
+
+
+def test_segments_compute_their_rows_once(spark):
+    rows = spark.createDataFrame([("x", "1", 1), ("x", "2", 0), (None, "1", None), ("x", "1", 1)] * 5, SCHEMA)
+    df, seen = counting_rows(spark, rows)
+    found = raised_segments(df, {"a": F.col("a"), "b": F.col("b")}, F.col("hit") == 1)
+    assert {r.segment: (r.rows, r.positives) for r in found.collect()} == {
+        "a=x": (15, 10), "b=1": (15, 10), "a=x & b=1": (10, 10)
+    }
+    assert seen.value == 20
+
+
 def test_correlations_of_ties_gaps_and_constants(spark):
     rows = [(1.0, 10, True, None), (2.0, 10, False, None), (2.0, 30, None, None), (None, 99, True, None), (8.0, 40, True, None)]
     df = spark.createDataFrame(rows, "x double, y int, flag boolean, none double")
