point_in_time_training_set: shuffle change records once

Symptom: point_in_time_training_set shuffled 69 MB for 8 MB of change records and requests.
Evidence: All change records were shuffled by change_id to remove redeliveries, then again by customer to find the latest one known to each request. The second read of the first shuffle, for busy customers, added 31 MB.
Fix: Look for the latest known record among all deliveries. A redelivery repeats a record that is already known, so it can't change the result. The one shuffle left goes by customer, into tasks of a bounded number of records.
Effect: at 1 GB of input CPU 988 -> 727 s, shuffle 6.54 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.98 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 739 -> 512 MB; at 6 GB of input CPU 3871 -> 2699 s, shuffle 39.97 -> 20.86 GB, spill 14.57 -> 16.40 GB, read 6.79 -> 11.88 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 910 -> 772 s, shuffle 6.48 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.90 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 739 -> 512 MB.

@@ -13,14 +13,15 @@ BUSY_SHARE = 0.001
 TASK_RECORDS = 250_000
 
 
-def deal_records(rows: DataFrame, key: str) -> DataFrame:
-    """Bring the records of each ``key`` together, in tasks whose size doesn't grow with the number of records.
+def deal_records(rows: DataFrame, *keys: str, among: DataFrame | None = None) -> DataFrame:
+    """Bring rows that are equal in ``keys`` together, in tasks whose size doesn't grow with the number of records.
 
-    The session's number of shuffle partitions stays where it is enough.
+    The session's number of shuffle partitions stays where it is enough. The records are counted
+    in ``among``, if given, which saves computing ``rows`` for it.
     """
-    needed = 1 + rows.count() // TASK_RECORDS
+    needed = 1 + (rows if among is None else among).count() // TASK_RECORDS
     enough = needed <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(key) if enough else rows.repartition(needed, key)
+    return rows.repartition(*keys) if enough else rows.repartition(needed, *keys)
 
 
 def with_part(rows: DataFrame, key: str, part: Column, among: DataFrame | None = None) -> DataFrame:

@@ -191,18 +191,16 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring requests with their customer's features as known when each was made.
 
     A record is known from the time at which it both holds and has arrived. The latest
-    known record is then a running maximum over records and requests in time order.
+    known record is then a running maximum over records and requests in time order. A
+    redelivery repeats a record that is known by then, so it doesn't change the maximum.
     Requests of customers without a label are left out; those without a known record
     keep NULL features.
     """
     labels = cleaned_customers(spark, data_dir).select(churn.KEY, churn.LABEL)
     requests = read_table(spark, data_dir, REQUESTS).distinct().join(labels, churn.KEY)
     feed = read_table(spark, data_dir, FEED)
-    delivered = deal_records(feed, "change_id").groupBy(*[c for c in feed.columns if c != "received_at"]).agg(
-        F.min("received_at").alias("received_at")
-    )
     record = F.struct("changed_at", "change_id", *churn.SERVICE_FEATURE_COLUMNS)
-    known = featurize_records(delivered.where(F.col(churn.KEY).isNotNull())).select(
+    known = featurize_records(feed.where(F.col(churn.KEY).isNotNull())).select(
         churn.KEY, F.greatest("changed_at", "received_at").alias("at"), record.alias("record")
     )
     own = [c for c in requests.columns if c != churn.KEY]
@@ -221,7 +219,8 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     # The default frame takes in all events of the same instant, whatever their order.
     same_part = F.max("record").over(Window.partitionBy(*part).orderBy("at"))
     return (
-        events.withColumn("same_part", same_part)
+        deal_records(events, *part, among=feed)
+        .withColumn("same_part", same_part)
         .where("request IS NOT NULL")
         .join(parts, part, "left")
         .withColumn("features", F.greatest("same_part", "parts_before"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnlake.plans import history as hs
 from churnlake.plans import scoring as sc
 from tests.conftest import assert_same_rows, data_dir, duck
+from tests.test_plans import plan_text
 
 JOBS = [
     (hs.service_history, hs.SERVICE_HISTORY_SQL),
@@ -42,6 +43,34 @@ def test_periods_continue_over_days_and_reopen(spark):
     assert found == [(at(1), at(3, 5), 2, "No"), (at(3, 5), at(9), 1, "Yes"), (at(9), None, 2, "No")]
 
 
+def test_redeliveries_need_no_shuffle_and_change_nothing(spark, scratch_dir):
+    """The feed with made-up redeliveries, some long after, and records without a customer."""
+    for table in ("customer_extract", "score_requests"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").write.parquet(f"{scratch_dir}/again/{table}.parquet")
+    feed = spark.read.parquet(f"{data_dir('sf0.001')}/service_changes.parquet")
+    late = F.col("received_at") + F.expr("make_dt_interval(change_id % 200)")
+    unknown = feed.limit(50).withColumns({"customerID": F.lit(None).cast("string"), "change_id": -F.col("change_id")})
+    more = feed.union(feed.withColumn("received_at", late)).union(unknown)
+    more.write.parquet(f"{scratch_dir}/again/service_changes.parquet")
+    found = hs.point_in_time_training_set(spark, f"{scratch_dir}/again")
+    expected = hs.point_in_time_training_set(spark, data_dir("sf0.001"))
+    assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    # Records are shuffled once, by customer.
+    assert "hashpartitioning(change_id" not in plan_text(found)
+
+
+@pytest.mark.parametrize("most", [100, 2])
+def test_records_are_dealt_into_tasks_of_bounded_size(spark, monkeypatch, most):
+    from churnlake.operators import latest
+
+    monkeypatch.setattr(latest, "TASK_RECORDS", most)
+    rows = spark.range(40).select((F.col("id") % 5).alias("a"), (F.col("id") % 2).alias("b"))
+    dealt = latest.deal_records(rows, "a", "b", among=spark.range(30))
+    tasks = dealt.withColumn("task", F.spark_partition_id()).distinct()
+    assert tasks.count() == rows.distinct().count() == 10
+    assert most == 100 or dealt.rdd.getNumPartitions() == 16
+
+
 def test_no_rows_without_a_saved_model(spark, scratch_dir):
     """Two made-up columns of customers and an address where nothing was saved."""
     customers = spark.createDataFrame([("a", 1)], "customerID string, Churn int")
