feature_correlations: compute the customers once, keep shuffled rows short

Symptom: feature_correlations shuffled 181 MB for 303,896 customer rows (6 MB of Parquet).
Evidence: The customer table was cleaned and shuffled twice. Ranks were joined in order of name, so by the second column of many values a shuffled row carried an array of 12 ranks for each column before it.
Fix: Keep the columns on disk while they are ranked and correlated. Join columns of many values first, with only the ranks that differ. Broadcast ranks of up to 50,000 values, and correlate booleans as they are, since ranks of two values are a linear function of them.
Effect: at 1 GB of input CPU 1368 -> 1042 s, shuffle 0.89 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.34 GB, longest task 85 -> 28 s, peak JVM execution memory of a task 1200 -> 321 MB; at 6 GB of input CPU 5075 -> 3582 s, shuffle 9.33 -> 4.89 GB, spill 0.08 -> 0.00 GB, read 0.73 -> 2.01 GB, longest task 224 -> 115 s, peak JVM execution memory of a task 906 -> 538 MB; with hot keys, at 1 GB of input CPU 1268 -> 1123 s, shuffle 0.89 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.34 GB, longest task 85 -> 32 s, peak JVM execution memory of a task 1200 -> 321 MB.

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import combinations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from churnlake.session import shared_root
 
+#: Ranks of a column with at most so many different values are broadcast: a few MB.
+BROADCAST_VALUES = 50_000
+
 
 def mean_ranks(values: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict]:
     """Ranks of each column's values, and what each pair of columns has in common.
@@ -46,6 +51,35 @@ def mean_ranks(values: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict
     return ranked.checkpoint(), common
 
 
+def rank_correlations(values: DataFrame, names: Sequence[str], flags: Collection[str]) -> tuple[DataFrame, dict]:
+    """One row with the rank correlation of each pair as ``spearman_a_b``, and what ``mean_ranks`` found in common.
+
+    ``flags`` are columns of 1 and 0 only. Ranks of two values are a linear function of them, so
+    flags are correlated as they are.
+    """
+    ranked, common = mean_ranks(values, names)
+    columns = range(len(names))
+
+    def held(a: int, b: int) -> tuple[int, int]:
+        return common.get((a, b), (0, 0))
+
+    def rank(a: int, b: int) -> str:
+        if names[a] in flags:
+            return names[a]
+        # Where all rows with the first column have the second too, the ranks are those among all its rows.
+        return f"_rank_{a}_{a if held(a, b)[0] == held(a, a)[0] else b}"
+
+    # A column of many values is joined by a shuffle of all rows: these come first, while rows are short.
+    for a in sorted(columns, key=lambda a: held(a, a)[1], reverse=True):
+        if names[a] not in flags:
+            needed = {rank(a, b): F.col("ranks")[b].alias(rank(a, b)) for b in [*columns, a]}
+            own = ranked.where(F.col("column") == a).select(F.col("value").alias(names[a]), *needed.values())
+            few = held(a, a)[1] <= BROADCAST_VALUES
+            values = values.join(F.broadcast(own) if few else own, names[a], "left").drop(names[a])
+    pairs = combinations(columns, 2)
+    return values.agg(*[F.corr(rank(a, b), rank(b, a)).alias(f"spearman_{a}_{b}") for a, b in pairs]), common
+
+
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``pearson`` and ``spearman`` of each pair of columns, and the ``rows`` that have both.
 
@@ -54,16 +88,15 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     two different values in these rows.
     """
     names = sorted(columns)
-    values = rows.select(*[F.col(name).cast("double").alias(name) for name in names])
-    ranked, common = mean_ranks(values, names)
-    for k, name in enumerate(names):
-        own = ranked.where(F.col("column") == k).select(F.col("value").alias("_value"), F.col("ranks").alias(f"_ranks{k}"))
-        values = values.join(own, F.col(name) == F.col("_value"), "left").drop("_value")
+    flags = {name for name in names if rows.schema[name].dataType == BooleanType()}
     pairs = list(combinations(range(len(names)), 2))
-    figures = values.agg(
-        *[F.corr(names[a], names[b]).alias(f"pearson_{a}_{b}") for a, b in pairs],
-        *[F.corr(F.col(f"_ranks{a}")[b], F.col(f"_ranks{b}")[a]).alias(f"spearman_{a}_{b}") for a, b in pairs],
-    )
+    values = rows.select(*[F.col(name).cast("double").alias(name) for name in names]).persist(StorageLevel.DISK_ONLY)
+    try:
+        by_rank, common = rank_correlations(values, names, flags)
+        linear = values.agg(*[F.corr(names[a], names[b]).alias(f"pearson_{a}_{b}") for a, b in pairs])
+        figures = linear.crossJoin(by_rank).checkpoint()
+    finally:
+        values.unpersist()
 
     def result(a: int, b: int):
         n, different = common.get((a, b), (0, 0))

@@ -69,3 +69,26 @@ def test_correlations_of_ties_gaps_and_constants(spark):
     assert got["none", "x"] == got["none", "y"] == got["flag", "none"] == (0, None, None)
     empty = correlations(df.limit(0), ["x", "y"]).collect()
     assert [tuple(r) for r in empty] == [("x", "y", 0, None, None)]
+
+
+def test_correlations_compute_their_rows_once(spark):
+    """Ranks are those among the rows that have both columns; a flag's rank correlation needs no ranks."""
+    rows = [(float(k * 7 % 20) ** 2, k if k % 3 else None, k % 4 > 1 if k % 5 else None) for k in range(20)]
+    df, seen = counting_rows(spark, spark.createDataFrame(rows, "x double, y int, flag boolean"))
+    got = {(r.column_a, r.column_b): r[2:] for r in correlations(df, ["x", "y", "flag"]).collect()}
+    assert seen.value == 20
+
+    def ranks(values):
+        return [sum(v < w for v in values) + (values.count(w) + 1) / 2 for w in values]
+
+    def pearson(a, b):
+        da, db = [x - sum(a) / len(a) for x in a], [x - sum(b) / len(b) for x in b]
+        return sum(x * y for x, y in zip(da, db)) / math.sqrt(sum(x * x for x in da) * sum(y * y for y in db))
+
+    place = {"x": 0, "y": 1, "flag": 2}
+    for (a, b), (n, linear, by_rank) in got.items():
+        both = [(float(r[place[a]]), float(r[place[b]])) for r in rows if None not in (r[place[a]], r[place[b]])]
+        left, right = map(list, zip(*both))
+        assert n == len(both)
+        assert math.isclose(linear, pearson(left, right), abs_tol=1e-12)
+        assert math.isclose(by_rank, pearson(ranks(left), ranks(right)), abs_tol=1e-12)
